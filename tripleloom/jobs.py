@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripleloom.operators import calls as C
+from tripleloom.operators import schema as S
 from tripleloom.operators import triples as T
 from tripleloom.plans.recorded import recorded_model_run
 from tripleloom.sources import documents as D
@@ -102,3 +103,44 @@ def summarize_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def extraction_run_report(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).report
+
+
+# --- schema resolution -----------------------------------------------------
+
+def _doc_classes(spark: SparkSession, base: str) -> DataFrame:
+    return S.document_classes(_run(spark, base).fallback)
+
+
+def slice_ontology(spark: SparkSession, base: str) -> DataFrame:
+    return S.slice_ontology(_doc_classes(spark, base), Tables(spark, base).ontology_rows)
+
+
+def registry_schema(spark: SparkSession, base: str) -> DataFrame:
+    return S.registry_schema(_doc_classes(spark, base))
+
+
+def open_world_schema(spark: SparkSession, base: str) -> DataFrame:
+    return S.open_world_schema(_doc_classes(spark, base))
+
+
+def _slices(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return S.resolve_slices(_doc_classes(spark, base), t.schema_answers, t.ontology_rows)
+
+
+def resolve_schema(spark: SparkSession, base: str) -> DataFrame:
+    return _slices(spark, base).select(*S.SLICE_COLS)
+
+
+def group_class_schemas(spark: SparkSession, base: str) -> DataFrame:
+    return S.group_class_schemas(_slices(spark, base))
+
+
+def render_schema_text(spark: SparkSession, base: str) -> DataFrame:
+    return S.render_schema_text(S.group_class_schemas(_slices(spark, base)))
+
+
+def attach_schema_text(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    run = _run(spark, base)
+    return S.attach_schema(run.chunks, run.fallback, t.schema_answers, t.ontology_rows)

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripleloom.operators import calls as C
+from tripleloom.operators import rules as R
 from tripleloom.operators import schema as S
+from tripleloom.operators import sections as SC
 from tripleloom.operators import triples as T
+from tripleloom.plans.native import native_run, partitioned_texts
 from tripleloom.plans.recorded import recorded_model_run
 from tripleloom.sources import documents as D
 from tripleloom.sources import events as E
@@ -144,3 +147,53 @@ def attach_schema_text(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     run = _run(spark, base)
     return S.attach_schema(run.chunks, run.fallback, t.schema_answers, t.ontology_rows)
+
+
+# --- rule-table extraction -------------------------------------------------
+
+def _native(spark: SparkSession, base: str):
+    t = Tables(spark, base)
+    return native_run(t.reports, t.entity_aliases, t.predicate_cues, t.unit_aliases)
+
+
+def segment_sections(spark: SparkSession, base: str) -> DataFrame:
+    return SC.segment_sections(partitioned_texts(Tables(spark, base).reports))
+
+
+def detect_classes(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return R.detect_classes(partitioned_texts(t.reports), t.class_terms)
+
+
+def describe_chunks(spark: SparkSession, base: str) -> DataFrame:
+    return SC.describe_chunks(SC.segment_sections(partitioned_texts(Tables(spark, base).reports)))
+
+
+def select_chunk_pages(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    chunks = _run(spark, base).chunks.filter(~F.col("empty_outline"))
+    return SC.select_chunk_pages(chunks, D.route_documents(t.reports))
+
+
+def link_entities(spark: SparkSession, base: str) -> DataFrame:
+    return _native(spark, base).mentions.drop("line")
+
+
+def extract_relations(spark: SparkSession, base: str) -> DataFrame:
+    return _native(spark, base).relations
+
+
+def extract_literals(spark: SparkSession, base: str) -> DataFrame:
+    return _native(spark, base).literals
+
+
+def extract_measurements(spark: SparkSession, base: str) -> DataFrame:
+    return _native(spark, base).measurements
+
+
+def normalize_units(spark: SparkSession, base: str) -> DataFrame:
+    return _native(spark, base).normalized
+
+
+def score_confidence(spark: SparkSession, base: str) -> DataFrame:
+    return _native(spark, base).scored

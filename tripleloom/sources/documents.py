@@ -47,15 +47,15 @@ def _decode_dropping_invalid(b: pd.Series) -> pd.Series:
 def _decode_bytes(df: DataFrame, bytes_col: str, out_col: str) -> DataFrame:
     """Add ``out_col`` (lossy UTF-8 text of ``bytes_col``) and ``had_invalid``.
 
-    Valid rows are cast inside the JVM; only rows with invalid bytes are sent
-    to Python, where each invalid sequence is dropped.
+    Valid rows are cast inside the JVM.  The Python decoder receives the bytes
+    of invalid rows only (null for every other row), so one scan serves both
+    and almost nothing crosses to Python.
     """
     raw = F.col(bytes_col).cast("string")
-    flagged = df.withColumn("had_invalid", ~F.is_valid_utf8(raw))
-    good = flagged.filter(~F.col("had_invalid")).withColumn(out_col, unify_line_ends(raw))
-    bad = flagged.filter(F.col("had_invalid")).withColumn(
-        out_col, unify_line_ends(_decode_dropping_invalid(F.col(bytes_col))))
-    return good.unionByName(bad)
+    invalid = ~F.is_valid_utf8(raw)
+    lossy = _decode_dropping_invalid(F.when(invalid, F.col(bytes_col)))
+    return df.withColumn("had_invalid", invalid).withColumn(
+        out_col, unify_line_ends(F.when(F.col("had_invalid"), lossy).otherwise(raw)))
 
 
 def route_documents(reports: DataFrame) -> DataFrame:
@@ -77,12 +77,11 @@ def route_documents(reports: DataFrame) -> DataFrame:
             .otherwise("unreadable"))
     base = reports.select("report_id", "document_uri", "text", "content", kind.alias("kind"),
                           F.length("content").cast("bigint").alias("n_bytes"))
-    # Only local text files need their bytes decoded; every other row drops
-    # the bytes here so they are not carried further.
-    files = _decode_bytes(base.filter(F.col("kind") == "text").drop("text"), "content", "text")
-    others = (base.filter(F.col("kind") != "text").drop("content")
-              .withColumn("had_invalid", F.lit(None).cast("boolean")))
-    routed = others.unionByName(files.drop("content"))
+    # Only local text files need their bytes decoded.
+    only_files = base.withColumnRenamed("text", "_stored").withColumn(
+        "_bytes", F.when(F.col("kind") == "text", F.col("content")))
+    routed = _decode_bytes(only_files, "_bytes", "_decoded")
+    routed = routed.withColumn("text", F.when(F.col("kind") == "text", F.col("_decoded")).otherwise(F.col("_stored")))
     mime = (F.when(F.col("kind") == "remote",
                    F.when(F.lower(F.col("document_uri")).endswith(".pdf"), "application/pdf")
                    .otherwise("text/plain"))

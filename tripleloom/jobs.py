@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripleloom.operators import calls as C
+from tripleloom.operators import deliveries as DL
+from tripleloom.operators import quality as Q
+from tripleloom.operators import reports as RP
 from tripleloom.operators import rules as R
 from tripleloom.operators import schema as S
 from tripleloom.operators import sections as SC
@@ -20,6 +23,7 @@ from tripleloom.sources import documents as D
 from tripleloom.sources import events as E
 from tripleloom.sources import ontology as OG
 from tripleloom.sources import requests as RQ
+from tripleloom.session import fresh_path
 from tripleloom.sources.tables import Tables
 
 
@@ -197,3 +201,72 @@ def normalize_units(spark: SparkSession, base: str) -> DataFrame:
 
 def score_confidence(spark: SparkSession, base: str) -> DataFrame:
     return _native(spark, base).scored
+
+
+# --- deliveries ------------------------------------------------------------
+
+def dedupe_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    return DL.dedupe_deliveries(Tables(spark, base).upload_events)
+
+
+def replay_dead_letters(spark: SparkSession, base: str) -> DataFrame:
+    return DL.dead_letters(E.triage_upload_events(Tables(spark, base).upload_events))
+
+
+def late_delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    return DL.late_delivery_report(Tables(spark, base).upload_events)
+
+
+def delivery_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return DL.delivery_latency_quantiles(Tables(spark, base).upload_events)
+
+
+def distinct_objects_approx(spark: SparkSession, base: str) -> DataFrame:
+    return DL.distinct_objects_approx(E.decode_upload_events(Tables(spark, base).upload_events))
+
+
+def top_uploaded_objects(spark: SparkSession, base: str) -> DataFrame:
+    return DL.top_uploaded_objects(E.triage_upload_events(Tables(spark, base).upload_events))
+
+
+# --- report versions and duplicates ----------------------------------------
+
+def current_report_versions(spark: SparkSession, base: str) -> DataFrame:
+    return RP.merge_report_versions(spark, fresh_path(spark, "current-report-versions"), Tables(spark, base).reports)
+
+
+def duplicate_report_contents(spark: SparkSession, base: str) -> DataFrame:
+    return RP.duplicate_contents(D.readable_texts(Tables(spark, base).reports))
+
+
+def near_duplicate_reports(spark: SparkSession, base: str) -> DataFrame:
+    return RP.near_duplicate_pairs(D.readable_texts(Tables(spark, base).reports))
+
+
+# --- quality ---------------------------------------------------------------
+
+def check_conformance(spark: SparkSession, base: str) -> DataFrame:
+    return Q.check_conformance(_run(spark, base).stamped, _slices(spark, base))
+
+
+def verify_grounding(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    pages = select_chunk_pages(spark, base)
+    return Q.verify_grounding(_run(spark, base).stamped, pages, t.entity_aliases)
+
+
+def canonicalize_entities(spark: SparkSession, base: str) -> DataFrame:
+    return Q.canonicalize_entities(_run(spark, base).stamped, Tables(spark, base).entity_aliases)
+
+
+def predicate_profile(spark: SparkSession, base: str) -> DataFrame:
+    return Q.predicate_profile(_run(spark, base).stamped)
+
+
+def unknown_units_report(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return Q.unknown_units(_native(spark, base).normalized, _run(spark, base).stamped, t.unit_aliases)
+
+
+def entity_components(spark: SparkSession, base: str) -> DataFrame:
+    return Q.entity_components(_native(spark, base).relations)

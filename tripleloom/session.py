@@ -36,22 +36,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def shared_dir(spark: SparkSession) -> str:
+def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint dir) when the
-    cluster names one.  Only when nothing is configured -- a local run or a
-    test -- does it create a private folder and register it.
+    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when
+    the cluster names one, and registers it with the context.  Only a local
+    session with nothing configured (a test or a laptop run) gets a private
+    folder of its own; a cluster session without a shared folder is an error.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get().rstrip("/")
-    local = tempfile.mkdtemp(prefix="tripleloom-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if conf_dir:
+        sc.setCheckpointDir(conf_dir)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripleloom-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
+
+
+shared_dir = checkpoint_dir
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

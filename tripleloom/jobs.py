@@ -240,7 +240,7 @@ def duplicate_report_contents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def near_duplicate_reports(spark: SparkSession, base: str) -> DataFrame:
-    return RP.near_duplicate_pairs(D.readable_texts(Tables(spark, base).reports))
+    return RP.near_duplicate_pairs(partitioned_texts(Tables(spark, base).reports))
 
 
 # --- quality ---------------------------------------------------------------

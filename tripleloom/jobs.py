@@ -24,6 +24,8 @@ from tripleloom.sources import events as E
 from tripleloom.sources import ontology as OG
 from tripleloom.sources import requests as RQ
 from tripleloom.session import fresh_path
+from tripleloom.sources.sinks import write_table, write_extraction_events
+from tripleloom.plans import extraction as X
 from tripleloom.sources.tables import Tables
 
 
@@ -105,7 +107,8 @@ def collect_triples(spark: SparkSession, base: str) -> DataFrame:
 
 
 def summarize_documents(spark: SparkSession, base: str) -> DataFrame:
-    return _run(spark, base).results
+    """Per-report results of the replayed run, written as a results table and read back."""
+    return write_table(_run(spark, base).results, fresh_path(spark, "results"))
 
 
 def extraction_run_report(spark: SparkSession, base: str) -> DataFrame:
@@ -210,7 +213,9 @@ def dedupe_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replay_dead_letters(spark: SparkSession, base: str) -> DataFrame:
-    return DL.dead_letters(E.triage_upload_events(Tables(spark, base).upload_events))
+    """Dead-letter table of failed, never-accepted messages, written and read back."""
+    dead = DL.dead_letters(E.triage_upload_events(Tables(spark, base).upload_events))
+    return write_table(dead, fresh_path(spark, "dead-letters"))
 
 
 def late_delivery_report(spark: SparkSession, base: str) -> DataFrame:
@@ -270,3 +275,38 @@ def unknown_units_report(spark: SparkSession, base: str) -> DataFrame:
 
 def entity_components(spark: SparkSession, base: str) -> DataFrame:
     return Q.entity_components(_native(spark, base).relations)
+
+
+# --- end-to-end runs ---------------------------------------------------------
+
+def outline_documents_native(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return X.outline_documents_native(partitioned_texts(t.reports), t.class_terms)
+
+
+def extract_triples_native(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    triples, _ = X.extract_triples_native(t.reports, t.entity_aliases, t.predicate_cues, t.unit_aliases)
+    return triples
+
+
+def batch_extract_native(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return X.batch_extract_native(t.reports, t.class_terms, t.entity_aliases, t.predicate_cues, t.unit_aliases,
+                                  t.ontology_rows, t.schema_answers, fresh_path(spark, "native-run"))
+
+
+def batch_extract_recorded_model(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return X.batch_extract_recorded_model(t.reports, t.model_responses, t.ontology_rows, t.schema_answers,
+                                          fresh_path(spark, "model-run"))
+
+
+def publish_extraction_events(spark: SparkSession, base: str) -> DataFrame:
+    return write_extraction_events(_run(spark, base).results, fresh_path(spark, "events"))
+
+
+def direct_request_extract(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    run = _run(spark, base)
+    return X.direct_request_extract(RQ.normalize_requests(t.extract_requests), t.reports, run.results)

@@ -13,4 +13,12 @@ The package is a set of plain DataFrame functions grouped by role:
 * ``jobs``      -- one function per named job taking ``(spark, base_dir)``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors (Arrow UDFs, foreachBatch writers) are
+# shipped by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

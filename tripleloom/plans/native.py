@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tripleloom.operators import rules as R
 from tripleloom.operators import sections as SC
+from tripleloom.session import checkpoint_dir
 from tripleloom.sources.documents import readable_texts
 
 RULE_UNIT_COLS = R.RULE_COLS
@@ -49,12 +50,21 @@ class NativeRun:
 
 
 def native_run(reports: DataFrame, entity_aliases: DataFrame, predicate_cues: DataFrame,
-               unit_aliases: DataFrame) -> NativeRun:
-    """Assemble the rule-extraction tables of every readable report (lazily)."""
+               unit_aliases: DataFrame, materialize: bool = True) -> NativeRun:
+    """Assemble the rule-extraction tables of every readable report.
+
+    Relations, literals and measurements all read the resolved mentions.  With
+    ``materialize`` the mentions are computed once and checkpointed to the
+    session's shared checkpoint folder, which also cuts their lineage, so the
+    three branches (and a lost executor) do not repeat tokenising and linking.
+    """
     texts = partitioned_texts(reports)
     sections = SC.segment_sections(texts)
     lines = SC.section_lines(sections)
     mentions = R.mentions_with_lines(lines, entity_aliases)
+    if materialize:
+        checkpoint_dir(mentions.sparkSession)
+        mentions = mentions.checkpoint(eager=True)
     relations = R.extract_relations(mentions, predicate_cues)
     literals = R.extract_literals(lines, mentions, predicate_cues)
     measurements = R.extract_measurements(lines, mentions, predicate_cues, unit_aliases)

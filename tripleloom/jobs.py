@@ -310,3 +310,14 @@ def direct_request_extract(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     run = _run(spark, base)
     return X.direct_request_extract(RQ.normalize_requests(t.extract_requests), t.reports, run.results)
+
+
+# --- model requests ----------------------------------------------------------
+
+def build_model_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Outline requests for every report and extraction requests for every outlined chunk."""
+    from tripleloom.operators.prompts import build_model_requests as build
+    t = Tables(spark, base)
+    chunks = _run(spark, base).chunks.filter(~F.col("empty_outline"))
+    schema_text = S.render_schema_text(S.group_class_schemas(_slices(spark, base)))
+    return build(t.reports, chunks, schema_text)

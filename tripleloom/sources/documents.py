@@ -58,10 +58,11 @@ def _decode_bytes(df: DataFrame, bytes_col: str, out_col: str) -> DataFrame:
         out_col, unify_line_ends(F.when(F.col("had_invalid"), lossy).otherwise(raw)))
 
 
-def route_documents(reports: DataFrame) -> DataFrame:
+def route_documents(reports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Classify every report row as remote, pdf, text, inline or unreadable.
 
-    Returns ``report_id, kind, mime_type, text, n_bytes``; ``text`` is what the
+    Returns ``report_id, kind, mime_type, text, n_bytes`` and the ``keep``
+    columns of ``reports``; ``text`` is what the
     rule-based extractor reads (stored text for remote and inline documents,
     decoded bytes for local text files, null for PDFs and unreadable rows).
     """
@@ -75,8 +76,9 @@ def route_documents(reports: DataFrame) -> DataFrame:
             .when(has_bytes, "text")
             .when(has_text(F.col("text")), "inline")
             .otherwise("unreadable"))
+    kept = [F.col(c).alias(f"_keep_{c}") for c in keep]
     base = reports.select("report_id", "document_uri", "text", "content", kind.alias("kind"),
-                          F.length("content").cast("bigint").alias("n_bytes"))
+                          F.length("content").cast("bigint").alias("n_bytes"), *kept)
     # Only local text files need their bytes decoded.
     only_files = base.withColumnRenamed("text", "_stored").withColumn(
         "_bytes", F.when(F.col("kind") == "text", F.col("content")))
@@ -88,7 +90,8 @@ def route_documents(reports: DataFrame) -> DataFrame:
             .when(F.col("kind") == "pdf", "application/pdf")
             .when(F.col("kind") == "text", "text/plain"))
     text = F.when(F.col("kind").isin("remote", "text", "inline"), F.col("text"))
-    return routed.select("report_id", "kind", mime.alias("mime_type"), text.alias("text"), "n_bytes")
+    return routed.select("report_id", "kind", mime.alias("mime_type"), text.alias("text"), "n_bytes",
+                         *(F.col(f"_keep_{c}").alias(c) for c in keep))
 
 
 def readable_texts(reports: DataFrame) -> DataFrame:

@@ -321,3 +321,23 @@ def build_model_requests(spark: SparkSession, base: str) -> DataFrame:
     chunks = _run(spark, base).chunks.filter(~F.col("empty_outline"))
     schema_text = S.render_schema_text(S.group_class_schemas(_slices(spark, base)))
     return build(t.reports, chunks, schema_text)
+
+
+# --- learned classes -----------------------------------------------------------
+
+def learned_class_detector(spark: SparkSession, base: str) -> DataFrame:
+    """Classes predicted for readable reports without a valid outline, learned from outlined ones."""
+    from tripleloom.operators import classifier as CL
+    t = Tables(spark, base)
+    texts = partitioned_texts(t.reports)
+    labels = CL.outline_labels(_run(spark, base).outlines)
+    model = CL.train_class_detector(texts, labels)
+    unlabelled = texts.join(labels.select("report_id").distinct(), "report_id", "left_anti")
+    return CL.predict_classes(unlabelled, model)
+
+
+def class_detector_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out micro precision, recall and F1 of the learned class detector."""
+    from tripleloom.operators import classifier as CL
+    t = Tables(spark, base)
+    return CL.evaluate_class_detector(partitioned_texts(t.reports), CL.outline_labels(_run(spark, base).outlines))

@@ -50,3 +50,32 @@ def model_call_stats(final_calls: DataFrame) -> DataFrame:
                  F.count_if(F.col("attempts") > 1).alias("retried"),
                  F.sum("attempts").cast("bigint").alias("attempts"),
                  F.avg("total_latency_ms").alias("mean_latency_ms")))
+
+
+# Final outcome per call key stated as SQL over ``model_responses`` (DuckDB dialect).
+FINAL_MODEL_CALLS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM model_responses),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY report_id, stage, chunk_pos
+                               ORDER BY attempt DESC, response_id DESC) AS rn
+  FROM d),
+lat AS (
+  SELECT report_id, stage, chunk_pos, SUM(latency_ms) AS total_latency_ms, MIN(requested_at) AS first_requested_at
+  FROM (SELECT DISTINCT report_id, stage, chunk_pos, attempt, latency_ms, requested_at FROM d)
+  GROUP BY ALL)
+SELECT f.report_id, f.stage, f.chunk_pos, f.attempt AS attempts,
+       (f.error IS NOT NULL OR f.response IS NULL) AS failed, f.response, f.error,
+       l.first_requested_at, l.total_latency_ms
+FROM ranked f JOIN lat l
+  ON f.report_id = l.report_id AND f.stage = l.stage AND f.chunk_pos IS NOT DISTINCT FROM l.chunk_pos
+WHERE f.rn = 1
+"""
+
+MODEL_CALL_STATS_SQL = f"""
+WITH f AS ({FINAL_MODEL_CALLS_SQL})
+SELECT stage, CASE WHEN failed THEN 'failed' ELSE 'answered' END AS outcome,
+       CASE WHEN failed THEN error END AS error, COUNT(*) AS calls,
+       COUNT(*) FILTER (WHERE attempts > 1) AS retried, SUM(attempts) AS attempts,
+       AVG(total_latency_ms) AS mean_latency_ms
+FROM f GROUP BY ALL
+"""

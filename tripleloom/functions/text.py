@@ -29,8 +29,13 @@ def _nfkc(s: pd.Series) -> pd.Series:
 
 
 def nfkc(c: Column) -> Column:
-    """NFKC form of ``c``; ASCII values skip the Python round trip."""
-    return F.when(c.rlike(ASCII_ONLY), c).otherwise(_nfkc(c))
+    """NFKC form of ``c``; ASCII values skip the Python round trip.
+
+    Spark evaluates a Python UDF for every row even inside a conditional, so
+    ASCII rows are passed to it as null: only non-ASCII values cross to Python.
+    """
+    ascii_only = F.coalesce(c.rlike(ASCII_ONLY), F.lit(True))
+    return F.when(ascii_only, c).otherwise(_nfkc(F.when(~ascii_only, c)))
 
 
 def fold(c: Column) -> Column:

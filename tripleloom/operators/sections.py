@@ -2,9 +2,9 @@
 
 A report's text is split into lines at LF and form feed, each form feed also
 starting a new page.  A line beginning with ``#`` is a heading and opens a
-section.  Segmentation runs inside each row with array functions: the text is
-cut before every heading line with one regular expression, and page numbers
-come from counting form feeds in the pieces before.  No shuffle is needed.
+section.  The text is cut before every heading line with one regular
+expression, and page numbers come from counting form feeds in the pieces
+before.  No shuffle is needed when texts are partitioned by report.
 """
 
 from __future__ import annotations
@@ -23,34 +23,6 @@ def _ff_count(c: Column) -> Column:
     return F.char_length(c) - F.char_length(F.replace(c, F.lit("\f"), F.lit("")))
 
 
-def _sections_of(text: Column) -> Column:
-    """``array<struct<heading, is_heading, page_first, page_last, text>>`` of one text."""
-    pieces = F.split(text, HEADING_CUT, -1)
-    n = F.size(pieces)
-    ff = F.transform(pieces, _ff_count)
-
-    def one(p: Column, i: Column) -> Column:
-        last = i == n - 1
-        # Every piece but the last ends with the separator before the next heading.
-        body = F.when(last, p).otherwise(F.substring(p, 1, F.char_length(p) - 1))
-        first_page = F.aggregate(F.slice(ff, 1, i), F.lit(0), lambda a, x: a + x) + 1
-        last_page = first_page + _ff_count(body)
-        is_head = body.startswith("#")
-        head_line = F.regexp_extract(body, r"^[^\n\f]*", 0)
-        after = F.substring(body, F.char_length(head_line) + 2, 1 << 30)
-        heading = F.regexp_replace(F.regexp_replace(head_line, "^#+", ""), r"(?U)^\s+|\s+$", "")
-        has_rest = F.char_length(body) > F.char_length(head_line)
-        sec_text = F.when(is_head, F.when(has_rest, after).otherwise(F.lit(""))).otherwise(body)
-        return F.struct(
-            F.when(is_head, heading).otherwise(F.lit("")).alias("heading"),
-            is_head.alias("is_heading"),
-            first_page.alias("page_first"), last_page.alias("page_last"),
-            F.replace(sec_text, F.lit("\f"), F.lit("\n")).alias("text"))
-
-    secs = F.transform(pieces, one)
-    return F.filter(secs, lambda s: s["is_heading"] | s["text"].rlike(NON_BLANK))
-
-
 def segment_sections(texts: DataFrame) -> DataFrame:
     """Split every text (``report_id, text``) at heading lines into numbered sections.
 
@@ -58,14 +30,43 @@ def segment_sections(texts: DataFrame) -> DataFrame:
     Lines before the first heading form a section with heading ``''`` only
     when one of them is non-blank.  ``page_range`` spans the pages of the
     section's lines, heading included; ``text`` joins its other lines with LF.
+
+    The text is cut before every heading line with one regular expression;
+    the form feeds before each piece are summed over a small integer array,
+    and the pieces are then exploded to rows so the per-section expressions
+    run in generated code with shared subexpressions.  Numbering kept
+    sections is a window per report, which needs no shuffle when the texts
+    are already partitioned by report.
     """
-    e = texts.select("report_id", F.posexplode(_sections_of(F.col("text"))).alias("chunk_pos", "s"))
-    return e.select(
-        "report_id", F.col("chunk_pos").cast("int").alias("chunk_pos"),
+    pieces = F.split("text", HEADING_CUT, -1)
+    t = texts.select("report_id", pieces.alias("_p"))
+    ffs = F.transform("_p", _ff_count)
+    before = F.transform(ffs, lambda x, i: F.aggregate(F.slice(ffs, 1, i), F.lit(0), lambda a, b: a + b))
+    t = t.select("report_id", F.size("_p").alias("_n"),
+                 F.posexplode(F.arrays_zip(F.col("_p").alias("p"), before.alias("before"))).alias("_i", "_z"))
+    p = F.col("_z.p")
+    # Every piece but the last ends with the separator before the next heading.
+    body = F.when(F.col("_i") == F.col("_n") - 1, p).otherwise(F.substring(p, 1, F.char_length(p) - 1))
+    t = t.select("report_id", "_i", body.alias("body"), (F.col("_z.before") + 1).alias("page_first"))
+    body = F.col("body")
+    t = t.select("report_id", "_i", "page_first", "body", body.startswith("#").alias("is_heading"),
+                 F.regexp_extract(body, r"^[^\n\f]*", 0).alias("head_line"))
+    head_line, is_head = F.col("head_line"), F.col("is_heading")
+    heading = F.regexp_replace(F.regexp_replace(head_line, "^#+", ""), r"(?U)^\s+|\s+$", "")
+    after = F.substring(body, F.char_length(head_line) + 2, 1 << 30)
+    has_rest = F.char_length(body) > F.char_length(head_line)
+    sec_text = F.when(is_head, F.when(has_rest, after).otherwise(F.lit(""))).otherwise(body)
+    t = t.select("report_id", "_i", F.when(is_head, heading).otherwise(F.lit("")).alias("heading"), "is_heading",
+                 "page_first", (F.col("page_first") + _ff_count(body)).alias("page_last"),
+                 F.replace(sec_text, F.lit("\f"), F.lit("\n")).alias("text"))
+    t = t.filter(F.col("is_heading") | F.col("text").rlike(NON_BLANK))
+    t = t.withColumn("chunk_pos", (F.row_number().over(Window.partitionBy("report_id").orderBy("_i")) - 1).cast("int"))
+    return t.select(
+        "report_id", "chunk_pos",
         F.format_string("chunk-%03d", F.col("chunk_pos") + 1).alias("chunk_id"),
-        F.col("s.heading").alias("heading"),
-        F.format_string("%d-%d", F.col("s.page_first"), F.col("s.page_last")).alias("page_range"),
-        F.col("s.text").alias("text"),
+        "heading",
+        F.format_string("%d-%d", F.col("page_first"), F.col("page_last")).alias("page_range"),
+        "text",
     )
 
 

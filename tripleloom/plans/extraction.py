@@ -28,6 +28,7 @@ from tripleloom.operators.outlines import CHUNK_TYPE
 from tripleloom.plans.native import native_run, partitioned_texts
 from tripleloom.plans.recorded import recorded_model_run
 from tripleloom.sources import documents as D
+from tripleloom.session import checkpoint_dir
 from tripleloom.sources.sinks import write_table
 
 # Classes kept per document by the native outline (a top-k report of the detector).
@@ -73,6 +74,7 @@ class NativeExtraction:
     triples: DataFrame
     errors: DataFrame
     results: DataFrame
+    section_errors: DataFrame
 
 
 def extract_triples_native(reports: DataFrame, entity_aliases: DataFrame, predicate_cues: DataFrame,
@@ -120,11 +122,13 @@ def _native_ledger(routed: DataFrame, outlines: DataFrame, section_errors: DataF
 
 def native_extraction(reports: DataFrame, class_terms: DataFrame, entity_aliases: DataFrame,
                       predicate_cues: DataFrame, unit_aliases: DataFrame, ontology_rows: DataFrame | None = None,
-                      schema_answers: DataFrame | None = None) -> NativeExtraction:
-    """The whole rule-table extraction, lazily: outlines, chunks, checked triples, errors, results.
+                      schema_answers: DataFrame | None = None, materialize: bool = True) -> NativeExtraction:
+    """The whole rule-table extraction: outlines, chunks, checked triples, errors, results.
 
     Triples get a ``verdict`` against the document's resolved schema (the
-    schema is advice: no triple is dropped).
+    schema is advice: no triple is dropped).  With ``materialize`` the scored
+    triples are checkpointed once, since the verdicts, the checked table and
+    the per-document results all read them.
     """
     routed = D.route_documents(reports)
     texts = partitioned_texts(reports)
@@ -137,12 +141,15 @@ def native_extraction(reports: DataFrame, class_terms: DataFrame, entity_aliases
                       F.col("c.description").alias("description"), "document_uri",
                       F.col("chunk_pos").isNull().alias("empty_outline")))
     triples, section_errors = extract_triples_native(reports, entity_aliases, predicate_cues, unit_aliases)
+    if materialize:
+        checkpoint_dir(triples.sparkSession)
+        triples = triples.checkpoint(eager=True)
     slices = S.resolve_slices(S.document_classes(outlines), schema_answers, ontology_rows)
     verdicts = Q.check_conformance(triples, slices).select("report_id", "chunk_pos", "triple_pos", "verdict")
     checked = triples.join(verdicts, ["report_id", "chunk_pos", "triple_pos"], "left")
     errors = _native_ledger(routed, outlines, section_errors)
     results = T.summarize_documents(outlines, chunks, T.collect_triples(triples), errors)
-    return NativeExtraction(outlines, chunks, checked, errors, results)
+    return NativeExtraction(outlines, chunks, checked, errors, results, section_errors)
 
 
 def _write_run(results: DataFrame, triples: DataFrame, errors: DataFrame, out_dir: str) -> DataFrame:
@@ -170,8 +177,7 @@ def batch_extract_native(reports: DataFrame, class_terms: DataFrame, entity_alia
               .join(reports.select("report_id", D.document_uri_or_synthetic(F.col("document_uri"), F.col("report_id"))
                                    .alias("document_uri")), "report_id")
               .select("report_id", F.col("chunk_pos").cast("int").alias("chunk_pos"), "document_uri"))
-    _, section_errors = extract_triples_native(reports, entity_aliases, predicate_cues, unit_aliases)
-    errors = write_table(_native_ledger(D.route_documents(reports), outlines, section_errors), f"{base}/errors")
+    errors = write_table(_native_ledger(D.route_documents(reports), outlines, run.section_errors), f"{base}/errors")
     results = T.summarize_documents(outlines, chunks, T.collect_triples(triples), errors)
     return write_table(results, f"{base}/results")
 

@@ -143,14 +143,17 @@ def _node(name: str, cls: str) -> Column:
     return F.struct(F.col(name).alias("entity"), F.col(cls).alias("entity_class"))
 
 
-def entity_components(relations: DataFrame, max_rounds: int = 100) -> DataFrame:
+def entity_components(relations: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of the entity graph built from entity-to-entity triples.
 
     Nodes are ``(entity, entity_class)``; every node starts labelled with
-    itself and repeatedly takes the smallest label among its neighbours
-    until no label changes.  Each round is a join and a min-aggregation
-    (map-side combined, so a hub entity costs one partial row per task);
-    labels are checkpointed each round so the plan stays short.
+    itself.  Each round every node takes the smallest label among itself and
+    its neighbours, then jumps to its label's label (pointer jumping), so a
+    chain of length d settles in about log2(d) rounds instead of d.  Each
+    step is a join and a min-aggregation (map-side combined, so a hub entity
+    costs one partial row per task); labels are checkpointed each round so
+    the plan stays short.  The loop runs until no label changes; reaching
+    ``max_rounds`` first raises rather than return unsettled labels.
     """
     spark = relations.sparkSession
     checkpoint_dir(spark)
@@ -159,11 +162,15 @@ def entity_components(relations: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = edges.select(F.col("u").alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):
         msgs = edges.join(labels.select(F.col("n").alias("u"), F.col("label")), "u").select(F.col("v").alias("n"), "label")
-        new = labels.unionByName(msgs).groupBy("n").agg(F.min("label").alias("label")).checkpoint()
+        hop = labels.unionByName(msgs).groupBy("n").agg(F.min("label").alias("label"))
+        jump = hop.join(hop.select(F.col("n").alias("label"), F.col("label").alias("_ll")), "label", "left")
+        new = jump.select("n", F.least("label", F.coalesce("_ll", "label")).alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "n").filter(F.col("label") != F.col("old")).count()
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"entity components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     out = labels.join(sizes, "label")
     return out.select(F.col("n.entity").alias("entity"), F.col("n.entity_class").alias("entity_class"),

@@ -24,6 +24,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tripleloom.operators.joins import bounded_broadcast
+
 TERM = r"\p{L}{3,}"
 
 
@@ -62,7 +64,7 @@ def train_class_detector(texts: DataFrame, labels: DataFrame, alpha: float = 1.0
         (F.log(a) - F.log(denom_c) + F.log(denom_n)).alias("k"),
         F.log(denom_c).alias("log_dc"), F.log(denom_n).alias("log_dn"))
     terms = df_t.select("term", "n_t", (-F.log(F.col("n_t") + a)).alias("base"))
-    pairs = (pair_n.join(terms, "term").join(F.broadcast(classes), "class_name")
+    pairs = (pair_n.join(terms, "term").join(bounded_broadcast(classes), "class_name")
              .select("class_name", "term",
                      (F.log(F.col("n_tc") + a) - F.col("log_dc")
                       - F.log(F.col("n_t") - F.col("n_tc") + a) + F.col("log_dn")
@@ -76,7 +78,7 @@ def score_classes(texts: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame
     dt = report_terms(texts).join(terms, "term")
     dense = dt.groupBy("report_id").agg(F.count(F.lit(1)).alias("n_d"), F.sum("base").alias("base_d"))
     sparse = dt.join(pairs, "term").groupBy("report_id", "class_name").agg(F.sum("delta").alias("delta_d"))
-    j = sparse.join(dense, "report_id").join(F.broadcast(classes), "class_name")
+    j = sparse.join(dense, "report_id").join(bounded_broadcast(classes), "class_name")
     score = F.col("bias") + F.col("n_d") * F.col("k") + F.col("base_d") + F.col("delta_d")
     return j.select("report_id", "class_name", score.alias("score"))
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tripleloom.operators.joins import bounded_broadcast
+from tripleloom.session import checkpoint_dir
 
 TERM = r"\p{L}{3,}"
 
@@ -69,7 +70,10 @@ def train_class_detector(texts: DataFrame, labels: DataFrame, alpha: float = 1.0
                      (F.log(F.col("n_tc") + a) - F.col("log_dc")
                       - F.log(F.col("n_t") - F.col("n_tc") + a) + F.col("log_dn")
                       - (F.col("k") + F.col("base"))).alias("delta")))
-    return classes.select("class_name", "bias", "k"), terms.select("term", "base"), pairs
+    # The fitted tables are read several times when scoring: store them once.
+    checkpoint_dir(texts.sparkSession)
+    return (classes.select("class_name", "bias", "k").checkpoint(), terms.select("term", "base").checkpoint(),
+            pairs.checkpoint())
 
 
 def score_classes(texts: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:

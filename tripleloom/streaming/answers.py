@@ -35,13 +35,14 @@ def answers_batch_writer(reports: DataFrame, out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch, f"{out}/calls", batch_id)
-        touched = batch.select("report_id").distinct()
+        touched = batch.select("report_id").distinct().persist()
         calls = (read_batches(spark, f"{out}/calls").filter(F.col("batch_id") <= batch_id).drop("batch_id")
                  .join(touched, "report_id", "left_semi"))
         run = recorded_model_run(calls, reports.join(touched, "report_id", "left_semi"))
         write_batch(run.stamped.select(*STAMPED_COLS), f"{out}/triples", batch_id)
         write_batch(run.errors, f"{out}/errors", batch_id)
         write_batch(touched, f"{out}/versions", batch_id)
+        touched.unpersist()
 
     return write
 

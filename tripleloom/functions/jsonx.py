@@ -62,16 +62,22 @@ def as_string(v: Column) -> Column:
 
 
 def is_falsy(v: Column) -> Column:
-    """JSON values that are false in a boolean context: null, false, 0, '', {}, []."""
+    """JSON values that are false in a boolean context: null, false, 0, '', {}, [].
+
+    Objects and arrays are recognised by shape first, so the type name of a
+    large object (which spells out every nested field) is never built.
+    """
+    as_map = F.try_variant_get(v, "$", "map<string,variant>")
+    as_list = F.try_variant_get(v, "$", "array<variant>")
     t = vtype(v)
-    num = is_number(v)
+    scalar = ((t == "VOID")
+              | ((t == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"))
+              | (is_number(v) & (F.try_variant_get(v, "$", "double") == 0))
+              | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == "")))
     return F.coalesce(
-        (t == "VOID")
-        | ((t == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"))
-        | (num & (F.try_variant_get(v, "$", "double") == 0))
-        | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
-        | (is_object(v) & (F.size(F.try_variant_get(v, "$", "map<string,variant>")) == 0))
-        | (is_array(v) & (F.size(F.try_variant_get(v, "$", "array<variant>")) == 0)),
+        F.when(as_map.isNotNull(), F.size(as_map) == 0)
+        .when(as_list.isNotNull(), F.size(as_list) == 0)
+        .otherwise(scalar),
         F.lit(False))
 
 

@@ -56,3 +56,31 @@ def test_normalize_units_from_unit_table(spark, sf001):
     have = [(key(r), r.unit, r.unit_known, None if r.base_value is None else round(r.base_value, 9), r.base_unit)
             for r in got]
     assert sorted(have, key=str) == sorted(want, key=str)
+
+
+def test_extract_literals_from_mentions(spark, sf001):
+    from tripleloom.operators.sections import segment_sections
+    from tripleloom.plans.native import partitioned_texts
+
+    cues = [r for r in read_table(spark, sf001, "predicate_cues").collect() if r.kind == "literal"]
+    mentions = defaultdict(list)
+    for m in jobs.link_entities(spark, sf001).collect():
+        mentions[(m.report_id, m.chunk_pos, m.line_pos)].append(m)
+    want = []
+    for s in segment_sections(partitioned_texts(read_table(spark, sf001, "reports"))).collect():
+        for line_pos, line in enumerate(s.text.split("\n")):
+            for c in cues:
+                pat = r"(?i)(?<!\p{L})" + regex.escape(c.cue) + r"(?!\p{L})"
+                for hit in regex.finditer(pat, line):
+                    tok = regex.match(r"\s*(\S+)", line[hit.end():])
+                    obj = tok.group(1) if tok else ""
+                    obj = obj[:-1] if obj.endswith(".") else obj
+                    before = [m for m in mentions[(s.report_id, s.chunk_pos, line_pos)] if m.end <= hit.start()]
+                    if not obj or not before:
+                        continue
+                    subj = max(before, key=lambda m: m.end)
+                    want.append((s.report_id, s.chunk_pos, line_pos, subj.entity_id, subj.entity_class, c.predicate,
+                                 obj, c.target_class, c.weight))
+    got = [(r.report_id, r.chunk_pos, r.line_pos, r.subject, r.subject_class, r.predicate, r.object, r.object_class,
+            r.confidence) for r in jobs.extract_literals(spark, sf001).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)

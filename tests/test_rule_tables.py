@@ -84,3 +84,45 @@ def test_extract_literals_from_mentions(spark, sf001):
     got = [(r.report_id, r.chunk_pos, r.line_pos, r.subject, r.subject_class, r.predicate, r.object, r.object_class,
             r.confidence) for r in jobs.extract_literals(spark, sf001).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_extract_measurements_from_mentions(spark, sf001):
+    from tripleloom.operators.sections import segment_sections
+    from tripleloom.plans.native import partitioned_texts
+
+    cues = [r for r in read_table(spark, sf001, "predicate_cues").collect() if r.kind == "measurement"]
+    aliases = sorted((r.alias for r in read_table(spark, sf001, "unit_aliases").collect()), key=len, reverse=True)
+    mentions = defaultdict(list)
+    for m in jobs.link_entities(spark, sf001).collect():
+        mentions[(m.report_id, m.chunk_pos, m.line_pos)].append(m)
+    want = []
+    for s in segment_sections(partitioned_texts(read_table(spark, sf001, "reports"))).collect():
+        for line_pos, line in enumerate(s.text.split("\n")):
+            hits = [(h.start(), h.end(), c) for c in cues
+                    for h in regex.finditer(r"(?i)(?<!\p{L})" + regex.escape(c.cue) + r"(?!\p{L})", line)]
+            kept = []
+            for a, b, c in sorted(hits, key=lambda x: (-(x[1] - x[0]), x[0])):
+                if all(b <= ka or kb <= a for ka, kb, _ in kept):
+                    kept.append((a, b, c))
+            for a, b, c in kept:
+                num = regex.match(r"\s*(-?\d+(?:[.,]\d+)?)", line[b:])
+                if not num:
+                    continue
+                rest = line[b + num.end():]
+                lead = regex.match(r"\s*", rest).end()
+                tail = rest[lead:]
+                unit = next((u for u in aliases if tail.startswith(u)
+                             and regex.match(r"(?:\s|\.|$)", tail[len(u):])), None)
+                if unit is None:
+                    run = regex.match(r"\S+", tail)
+                    unit = run.group(0)[:-1] if run and run.group(0).endswith(".") else (run.group(0) if run else None)
+                    unit = unit or None
+                before = [m for m in mentions[(s.report_id, s.chunk_pos, line_pos)] if m.end <= a]
+                if not before:
+                    continue
+                subj = max(before, key=lambda m: m.end)
+                want.append((s.report_id, s.chunk_pos, line_pos, subj.entity_id, c.predicate, num.group(1),
+                             c.target_class, c.weight, unit, float(num.group(1).replace(",", "."))))
+    got = [(r.report_id, r.chunk_pos, r.line_pos, r.subject, r.predicate, r.object, r.object_class, r.confidence,
+            r.unit, r.value) for r in jobs.extract_measurements(spark, sf001).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)

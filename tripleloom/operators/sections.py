@@ -108,12 +108,14 @@ def describe_chunks(sections: DataFrame, n_terms: int = 5) -> DataFrame:
     costs one row per task); the per-section top-k is a ranked window that
     Spark limits before its shuffle.
     """
-    n_sections = sections.count()
+    # N is a one-row aggregate joined on a constant key, so building the plan runs no job.
+    n_sections = sections.agg(F.count(F.lit(1)).cast("double").alias("_n")).withColumn("_one", F.lit(1))
     toks = sections.select("report_id", "chunk_pos",
                            F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{2,}"), 0)).alias("term"))
     tf = toks.groupBy("report_id", "chunk_pos", "term").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    w = tf.join(df, "term").withColumn("weight", F.col("tf") * F.log(F.lit(float(n_sections)) / F.col("df")))
+    df = (tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).withColumn("_one", F.lit(1))
+          .join(F.broadcast(n_sections), "_one"))
+    w = tf.join(df, "term").withColumn("weight", F.col("tf") * F.log(F.col("_n") / F.col("df")))
     rank = Window.partitionBy("report_id", "chunk_pos").orderBy(F.col("weight").desc(), F.col("term").asc())
     top = w.withColumn("_r", F.row_number().over(rank)).filter(F.col("_r") <= n_terms)
     terms = top.groupBy("report_id", "chunk_pos").agg(

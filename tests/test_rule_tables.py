@@ -126,3 +126,28 @@ def test_extract_measurements_from_mentions(spark, sf001):
     got = [(r.report_id, r.chunk_pos, r.line_pos, r.subject, r.predicate, r.object, r.object_class, r.confidence,
             r.unit, r.value) for r in jobs.extract_measurements(spark, sf001).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_extract_relations_between_adjacent_mentions(spark, sf001):
+    from tripleloom.operators.sections import segment_sections
+    from tripleloom.plans.native import partitioned_texts
+
+    cues = {r.cue.lower(): r for r in read_table(spark, sf001, "predicate_cues").collect() if r.kind == "relation"}
+    texts = {(s.report_id, s.chunk_pos): s.text.split("\n")
+             for s in segment_sections(partitioned_texts(read_table(spark, sf001, "reports"))).collect()}
+    mentions = defaultdict(list)
+    for m in jobs.link_entities(spark, sf001).collect():
+        mentions[(m.report_id, m.chunk_pos, m.line_pos)].append(m)
+    want = []
+    for (rid, cpos, lpos), ms in mentions.items():
+        line = texts[(rid, cpos)][lpos]
+        ms = sorted(ms, key=lambda m: m.start)
+        for a, b in zip(ms, ms[1:]):
+            between = regex.sub(r"\s+", " ", line[a.end:b.start].strip()).lower()
+            c = cues.get(between)
+            if c is not None:
+                want.append((rid, cpos, lpos, a.entity_id, a.entity_class, c.predicate, b.entity_id, b.entity_class,
+                             c.weight))
+    got = [(r.report_id, r.chunk_pos, r.line_pos, r.subject, r.subject_class, r.predicate, r.object, r.object_class,
+            r.confidence) for r in jobs.extract_relations(spark, sf001).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)

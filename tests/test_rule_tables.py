@@ -151,3 +151,37 @@ def test_extract_relations_between_adjacent_mentions(spark, sf001):
     got = [(r.report_id, r.chunk_pos, r.line_pos, r.subject, r.subject_class, r.predicate, r.object, r.object_class,
             r.confidence) for r in jobs.extract_relations(spark, sf001).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+IDENTIFIER_CLASS = {"Synthesis": "PolymerSynthesis", "Test": "LapShearTest", "Material": "Material",
+                    "Blend": "PolymerBlend"}
+
+
+def test_link_entities_longest_match(spark, sf001):
+    from tripleloom.operators.sections import segment_sections
+    from tripleloom.plans.native import partitioned_texts
+
+    lex = {}
+    for r in read_table(spark, sf001, "entity_aliases").collect():
+        key = r.alias.strip().lower()
+        if key and (key not in lex or (r.entity_id, r.entity_class) < lex[key]):
+            lex[key] = (r.entity_id, r.entity_class)
+    edge_a, edge_b = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+    want = set()
+    for s in segment_sections(partitioned_texts(read_table(spark, sf001, "reports"))).collect():
+        for line_pos, line in enumerate(s.text.split("\n")):
+            cands = []
+            for key, (eid, ecls) in lex.items():
+                for h in regex.finditer("(?i)" + edge_a + regex.escape(key) + edge_b, line, overlapped=True):
+                    if h.group(0).lower() == key:
+                        cands.append((h.start(), h.end(), h.group(0), eid, ecls))
+            for h in regex.finditer(edge_a + r"(Synthesis|Test|Material|Blend)_[0-9]+" + edge_b, line):
+                cands.append((h.start(), h.end(), h.group(0), h.group(0), IDENTIFIER_CLASS[h.group(1)]))
+            kept = []
+            for c in sorted(cands, key=lambda c: (c[0] - c[1], c[0], c[1], c[2], c[3], c[4])):
+                if all(c[1] <= k[0] or k[1] <= c[0] for k in kept):
+                    kept.append(c)
+            want |= {(s.report_id, s.chunk_pos, line_pos, *k) for k in kept}
+    got = {(r.report_id, r.chunk_pos, r.line_pos, r.start, r.end, r.surface, r.entity_id, r.entity_class)
+           for r in jobs.link_entities(spark, sf001).collect()}
+    assert got == want

@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripleloom.llm.counts import count_tokens
+from tripleloom.llm.quality import base_failed, is_clean, judge_quality
+from tripleloom.llm.simhash import near_duplicates
 from tripleloom.llm.token_files import read_token_files, write_token_files
 from tripleloom.llm.tokens import vocabulary
 from tripleloom.session import fresh_path
 from tripleloom.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
+#: Words in a shingle of a document's fingerprint.
+SHINGLE_WORDS = 3
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,3 +33,17 @@ def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = fresh_path(spark, "token-files")
     write_token_files(read_table(spark, sf_dir, "documents"), vocabulary(None, "byte_bpe_50k.json"), path, end_id=2)
     return read_token_files(spark, path)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size, symbols and repetition of every document, and whether the quality rules keep it."""
+    q = F.col("quality")
+    return judge_quality(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", *(q[m].alias(m) for m in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        base_failed(q).alias("base_failed"), is_clean(q).alias("kept"), q["n_passage_words"].alias("n_passage_words"),
+        q["longest_repeat"].alias("longest_repeat"))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near duplicates that it belongs to."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"), SHINGLE_WORDS)

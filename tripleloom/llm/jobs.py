@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripleloom.llm.counts import count_tokens
+from tripleloom.llm.pieces import encode_pieces
 from tripleloom.llm.quality import base_failed, is_clean, judge_quality
 from tripleloom.llm.simhash import near_duplicates
 from tripleloom.llm.token_files import read_token_files, write_token_files
@@ -47,3 +48,12 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near duplicates that it belongs to."""
     return near_duplicates(read_table(spark, sf_dir, "documents"), SHINGLE_WORDS)
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document with the SentencePiece model and decode it again; digests of ids and text."""
+    encoded = encode_pieces(read_table(spark, sf_dir, "documents"), vocabulary(None, "piece_bpe_32k.model"), end_id=2,
+                            with_decoded=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -42,15 +42,15 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-class _Words(dict):
-    """Ids by word; ``read`` makes those of a new one."""
+class RememberedWords(dict):
+    """Ids by word; ``read`` makes those of a new one, and the memory starts afresh beyond ``most`` words."""
 
-    def __init__(self, read: Callable[[str], bytes]):
+    def __init__(self, read: Callable[[str], bytes], most: int = MAX_WORDS):
         super().__init__()
-        self.read = read
+        self.read, self.most = read, most
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_WORDS:
+        if len(self) >= self.most:
             self.clear()
         found = self[word] = self.read(word)
         return found
@@ -78,9 +78,9 @@ class WordCachedTokenizer:
         pattern = (own[0] if own else BYTE_LEVEL_SPLIT).replace(r"\p{L}", LETTERS).replace(r"\p{N}", "0-9")
         self.split = re.compile(pattern).findall
         self.letters = str.maketrans({chr(b): c for b, c in _byte_letters().items()})
-        self.words = _Words(self._word)
-        self.parts = _Words(self._part)
-        self.runs = _Words(self._library)
+        self.words = RememberedWords(self._word)
+        self.parts = RememberedWords(self._part)
+        self.runs = RememberedWords(self._library)
 
     def _library(self, text: str) -> bytes:
         return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()

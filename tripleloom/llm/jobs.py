@@ -14,6 +14,7 @@ from tripleloom.llm.quality import base_failed, is_clean, judge_quality
 from tripleloom.llm.simhash import near_duplicates
 from tripleloom.llm.token_files import read_token_files, write_token_files
 from tripleloom.llm.tokens import vocabulary
+from tripleloom.llm.vectors import near_vectors
 from tripleloom.session import fresh_path
 from tripleloom.sources.tables import read_table
 
@@ -57,3 +58,9 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more; one vector of each group is kept."""
+    groups = near_vectors(read_table(spark, sf_dir, "embeddings"))
+    return groups.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripleloom.llm.counts import count_tokens
+from tripleloom.llm.page_text import extract_main_text
 from tripleloom.llm.pieces import encode_pieces
 from tripleloom.llm.quality import base_failed, is_clean, judge_quality
 from tripleloom.llm.simhash import near_duplicates
@@ -64,3 +65,9 @@ def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.9 or more; one vector of each group is kept."""
     groups = near_vectors(read_table(spark, sf_dir, "embeddings"))
     return groups.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every stored web page, without markup and whatever surrounds it."""
+    pages = extract_main_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripleloom.llm.counts import count_tokens
+from tripleloom.llm.licenses import scan_licenses
 from tripleloom.llm.page_text import extract_main_text
 from tripleloom.llm.pieces import encode_pieces
 from tripleloom.llm.quality import base_failed, is_clean, judge_quality
@@ -71,3 +72,8 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every stored web page, without markup and whatever surrounds it."""
     pages = extract_main_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence statements of every document."""
+    return scan_licenses(read_table(spark, sf_dir, "documents"))

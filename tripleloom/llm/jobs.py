@@ -6,11 +6,13 @@ document, page, vector or piece, with digests in place of bulky results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripleloom.llm.counts import count_tokens
 from tripleloom.llm.licenses import scan_licenses
+from tripleloom.llm.packing import pack_documents
 from tripleloom.llm.page_text import extract_main_text
+from tripleloom.llm.personal import KINDS, find_personal_data
 from tripleloom.llm.pieces import encode_pieces
 from tripleloom.llm.quality import base_failed, is_clean, judge_quality
 from tripleloom.llm.simhash import near_duplicates
@@ -21,6 +23,8 @@ from tripleloom.session import fresh_path
 from tripleloom.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
+#: Tokens of a packed training sequence, and the id that ends each document in it.
+SEQUENCE_TOKENS, SEQUENCE_END_ID = 4096, 1
 #: Words in a shingle of a document's fingerprint.
 SHINGLE_WORDS = 3
 
@@ -77,3 +81,22 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence statements of every document."""
     return scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 4096 tokens, one row per piece."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), vocabulary(None, "word_bpe_49k.json"),
+                          SEQUENCE_TOKENS, SEQUENCE_END_ID)
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the strict spans, and all spans as text."""
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_personal_data(read_table(spark, sf_dir, "documents")).withColumn(
+        "strict", F.filter("spans", lambda s: s["base"]))
+    kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [(F.size("strict") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("strict")), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))

@@ -20,8 +20,8 @@ class Rule(NamedTuple):
 
 #: Sentences that only one licence has: stem, which is the keyword too, label and pattern.
 SENTENCES = [
+    ("permission", "x11", r"permission is hereby granted free of charge .{0,1200}except as contained in this notice the name of"),
     ("permission", "mit", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("permission", "x11", r"the software is provided as is .{0,400}except as contained in this notice the name of"),
     ("permission", "isc", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
     ("permission", "hpnd", r"permission to use copy modify and distribute this software and its documentation"),
     ("permission", "bsl-1.0", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),

@@ -18,7 +18,6 @@ from pyspark.sql.types import StringType
 
 LETTER = r"\p{L}"
 ALNUM = r"[\p{L}\p{N}]"
-NOT_ALNUM = r"[^\p{L}\p{N}]"
 WS = r"(?U)\s"
 ASCII_ONLY = r"^[\x00-\x7F]*$"
 
@@ -43,32 +42,6 @@ def fold(c: Column) -> Column:
     return F.lower(nfkc(c))
 
 
-def regex_quote(c: Column) -> Column:
-    """A regular expression matching the text of ``c`` literally."""
-    return F.concat(F.lit(r"\Q"), F.replace(c, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-
-
 def py_regex_quote(s: str) -> str:
     """Literal-match form of ``s`` for Java regular expressions."""
     return r"\Q" + s.replace(r"\E", r"\E\\E\Q") + r"\E"
-
-
-def match_spans(text: Column, pattern: str) -> Column:
-    """Non-overlapping matches of ``pattern`` in ``text`` with code-point offsets.
-
-    Returns ``array<struct<start:int, end:int, match:string>>`` (end
-    exclusive).  The offsets come from the pieces between matches, so the
-    work is linear in the number of matches per value.
-    """
-    pieces = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    piece_len = F.transform(pieces, lambda p: F.char_length(p))
-    found_len = F.transform(found, lambda m: F.char_length(m))
-
-    def start(i: Column) -> Column:
-        before = F.aggregate(F.slice(piece_len, 1, i + 1), F.lit(0), lambda a, x: a + x)
-        prior = F.aggregate(F.slice(found_len, 1, i), F.lit(0), lambda a, x: a + x)
-        return before + prior
-
-    return F.transform(found, lambda m, i: F.struct(
-        start(i).alias("start"), (start(i) + F.char_length(m)).alias("end"), m.alias("match")))

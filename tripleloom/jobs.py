@@ -286,8 +286,7 @@ def outline_documents_native(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_triples_native(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    triples, _ = X.extract_triples_native(t.reports, t.entity_aliases, t.predicate_cues, t.unit_aliases)
-    return triples
+    return X.extract_triples_native(t.reports, t.entity_aliases, t.predicate_cues, t.unit_aliases)
 
 
 def batch_extract_native(spark: SparkSession, base: str) -> DataFrame:

@@ -37,7 +37,7 @@ def report_terms(texts: DataFrame) -> DataFrame:
 
 
 def train_class_detector(texts: DataFrame, labels: DataFrame, alpha: float = 1.0,
-                         min_df: int = 2) -> tuple[DataFrame, DataFrame, DataFrame]:
+                         min_df: int = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fit the model on ``texts`` (``report_id, text``) and ``labels`` (``report_id, class_name``).
 
     Returns ``(classes, terms, pairs)``: ``classes`` is ``class_name, bias, k``;

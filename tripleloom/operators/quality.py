@@ -22,7 +22,12 @@ ANY_TYPE = "owl:Thing"
 
 
 def check_conformance(triples: DataFrame, slices: DataFrame) -> DataFrame:
-    """Label each triple ``unknown_class``, ``predicate_not_allowed``, ``range_mismatch`` or ``ok``.
+    """The verdict on every triple: ``report_id, chunk_pos, triple_pos, predicate, verdict``."""
+    return label_conformance(triples, slices).select("report_id", "chunk_pos", "triple_pos", "predicate", "verdict")
+
+
+def label_conformance(triples: DataFrame, slices: DataFrame) -> DataFrame:
+    """Add ``verdict``: ``unknown_class``, ``predicate_not_allowed``, ``range_mismatch`` or ``ok``.
 
     The schema is folded to one row per (document, class) holding a map from
     predicate to its target types, so each triple needs a single join.
@@ -51,7 +56,7 @@ def check_conformance(triples: DataFrame, slices: DataFrame) -> DataFrame:
                .when(pred.isNull(), "predicate_not_allowed")
                .when(~F.coalesce(ok_range, F.lit(False)), "range_mismatch")
                .otherwise("ok"))
-    return j.select("report_id", "chunk_pos", "triple_pos", "predicate", verdict.alias("verdict"))
+    return j.select(*triples.columns, verdict.alias("verdict"))
 
 
 def verify_grounding(triples: DataFrame, chunk_texts: DataFrame, entity_aliases: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def _node(name: str, cls: str) -> Column:
     return F.struct(F.col(name).alias("entity"), F.col(cls).alias("entity_class"))
 
 
-def entity_components(relations: DataFrame, max_rounds: int = 200) -> DataFrame:
+def entity_components(relations: DataFrame) -> DataFrame:
     """Connected components of the entity graph built from entity-to-entity triples.
 
     Nodes are ``(entity, entity_class)``; every node starts labelled with
@@ -152,15 +157,14 @@ def entity_components(relations: DataFrame, max_rounds: int = 200) -> DataFrame:
     chain of length d settles in about log2(d) rounds instead of d.  Each
     step is a join and a min-aggregation (map-side combined, so a hub entity
     costs one partial row per task); labels are checkpointed each round so
-    the plan stays short.  The loop runs until no label changes; reaching
-    ``max_rounds`` first raises rather than return unsettled labels.
+    the plan stays short.  The loop runs until no label changes.
     """
     spark = relations.sparkSession
     checkpoint_dir(spark)
     edges = relations.select(_node("subject", "subject_class").alias("u"), _node("object", "object_class").alias("v"))
     edges = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
     labels = edges.select(F.col("u").alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         msgs = edges.join(labels.select(F.col("n").alias("u"), F.col("label")), "u").select(F.col("v").alias("n"), "label")
         hop = labels.unionByName(msgs).groupBy("n").agg(F.min("label").alias("label"))
         jump = hop.join(hop.select(F.col("n").alias("label"), F.col("label").alias("_ll")), "label", "left")
@@ -169,8 +173,6 @@ def entity_components(relations: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"entity components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     out = labels.join(sizes, "label")
     return out.select(F.col("n.entity").alias("entity"), F.col("n.entity_class").alias("entity_class"),

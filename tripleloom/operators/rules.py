@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tripleloom.functions.text import ALNUM, WS, fold, match_spans, py_regex_quote
+from tripleloom.functions.text import ALNUM, WS, fold, py_regex_quote
 from tripleloom.operators.joins import bounded_broadcast
 
 LINE_KEY = ["report_id", "chunk_pos", "line_pos"]
@@ -25,15 +25,6 @@ RULE_COLS = ["report_id", "chunk_pos", "line_pos", "subject", "subject_class", "
 IDENTIFIER_CLASSES = [("Synthesis", "PolymerSynthesis"), ("Test", "LapShearTest"),
                       ("Material", "Material"), ("Blend", "PolymerBlend")]
 IDENTIFIER = r"^(?:Synthesis|Test|Material|Blend)_[0-9]+$"
-# Largest rule table whose spellings are compiled into one pattern.
-MAX_PATTERN_ROWS = 50_000
-
-
-def _bounded_rows(df: DataFrame, limit: int = MAX_PATTERN_ROWS) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"rule table has more than {limit} rows; too large to compile into a pattern")
-    return rows
 
 
 def _trim(c: Column) -> Column:
@@ -51,7 +42,7 @@ def detect_classes(texts: DataFrame, class_terms: DataFrame) -> DataFrame:
     """
     terms = (class_terms.select("class_name", fold(F.col("term")).alias("term"), "weight")
              .groupBy("class_name", "term").agg(F.max("weight").alias("weight")))
-    rules = _bounded_rows(terms.orderBy("class_name", "term"))
+    rules = terms.orderBy("class_name", "term").collect()
     ft = texts.select("report_id", fold(F.col("text")).alias("_t"))
     scores = []
     for r in rules:
@@ -71,12 +62,20 @@ def detect_classes(texts: DataFrame, class_terms: DataFrame) -> DataFrame:
 # --- mentions ------------------------------------------------------------
 
 def _alias_lexicon(entity_aliases: DataFrame) -> DataFrame:
-    """``key, entity_id, entity_class, n_tokens``: one row per case-folded trimmed alias."""
+    """One row per case-folded trimmed alias: ``key, entity_id, entity_class``, and how it meets tokens.
+
+    ``core`` is the alias from its first to its last letter or digit, ``n_tokens`` long; ``before`` and
+    ``after`` are the lengths of what stands around it, such as a closing bracket.
+    """
     a = entity_aliases.select(F.lower(_trim(F.col("alias"))).alias("key"), "entity_id", "entity_class")
     a = a.filter(F.col("key") != "")
     g = a.groupBy("key").agg(F.min(F.struct("entity_id", "entity_class")).alias("e"))
+    before = F.char_length(F.regexp_extract("key", r"^[^\p{L}\p{N}]*", 0))
+    after = F.char_length(F.regexp_extract("key", r"[^\p{L}\p{N}]*+$", 0))
     return g.select("key", F.col("e.entity_id").alias("entity_id"), F.col("e.entity_class").alias("entity_class"),
-                    F.size(F.regexp_extract_all("key", F.lit(ALNUM + "+"), 0)).alias("n_tokens"))
+                    F.size(F.regexp_extract_all("key", F.lit(ALNUM + "+"), 0)).alias("n_tokens"),
+                    before.alias("before"), after.alias("after"),
+                    F.substring("key", before + 1, F.char_length("key") - before - after).alias("core"))
 
 
 def _token_spans(lines: DataFrame) -> DataFrame:
@@ -93,9 +92,10 @@ def _token_spans(lines: DataFrame) -> DataFrame:
 def mention_candidates(lines: DataFrame, entity_aliases: DataFrame) -> DataFrame:
     """Every alias or identifier span of each line, before overlaps are resolved.
 
-    Spans start and end on token boundaries, so an alias matches only where it
-    is bounded by non-alphanumerics or line ends.  Aliases are compared
-    case-insensitively by an equi-join on the lower-cased span text.
+    Spans start and end on token boundaries and meet aliases by an equi-join
+    on the lower-cased text.  An alias with punctuation at its ends is joined
+    by what lies between, then compared whole.  Either way it matches only
+    where it is bounded by non-alphanumerics or line ends.
     """
     lex = _alias_lexicon(entity_aliases)
     max_tokens = max(2, int(lex.agg(F.max("n_tokens")).first()[0] or 0))
@@ -105,10 +105,15 @@ def mention_candidates(lines: DataFrame, entity_aliases: DataFrame) -> DataFrame
     toks = toks.select(*LINE_KEY, "line", "start", ends.alias("_ends"))
     spans = toks.select(*LINE_KEY, "line", "start", F.posexplode("_ends").alias("_k", "end")).filter(F.col("end").isNotNull())
     spans = spans.withColumn("surface", F.substring("line", F.col("start") + 1, F.col("end") - F.col("start")))
-    by_alias = (spans.withColumn("key", F.lower("surface"))
-                .join(bounded_broadcast(lex.select("key", "entity_id", "entity_class", "n_tokens")), "key")
+    by_alias = (spans.withColumn("core", F.lower("surface")).drop("surface").join(bounded_broadcast(lex), "core")
                 .filter(F.col("_k") == F.col("n_tokens") - 1)
-                .select(*LINE_KEY, "line", "start", "end", "surface", "entity_id", "entity_class"))
+                .withColumns({"start": F.col("start") - F.col("before"), "end": F.col("end") + F.col("after")})
+                .filter("start >= 0")
+                .withColumn("surface", F.substring("line", F.col("start") + 1, F.col("end") - F.col("start"))))
+    outside = F.concat(F.when((F.col("before") > 0) & (F.col("start") > 0), F.substring("line", F.col("start"), F.lit(1))).otherwise(""),
+                       F.when(F.col("after") > 0, F.substring("line", F.col("end") + 1, F.lit(1))).otherwise(""))
+    by_alias = by_alias.filter((F.lower("surface") == F.col("key")) & ~outside.rlike(ALNUM)).select(
+        *LINE_KEY, "line", "start", "end", "surface", "entity_id", "entity_class")
     ident_class = F.create_map(*[x for p, c in IDENTIFIER_CLASSES for x in (F.lit(p), F.lit(c))])
     by_name = (spans.filter((F.col("_k") == 1) & F.col("surface").rlike(IDENTIFIER))
                .select(*LINE_KEY, "line", "start", "end", "surface", F.col("surface").alias("entity_id"),
@@ -169,7 +174,7 @@ def extract_relations(mentions: DataFrame, predicate_cues: DataFrame) -> DataFra
 
 
 def _cue_pattern(predicate_cues: DataFrame, kind: str) -> str | None:
-    cues = sorted({r["cue"] for r in _bounded_rows(predicate_cues.filter(F.col("kind") == kind).select("cue"))},
+    cues = sorted({r["cue"] for r in predicate_cues.filter(F.col("kind") == kind).select("cue").collect()},
                   key=lambda s: (-len(s), s))
     if not cues:
         return None
@@ -187,9 +192,13 @@ def cue_occurrences(lines: DataFrame, predicate_cues: DataFrame, kind: str) -> D
         return lines.select(*LINE_KEY, "line").limit(0).select(
             *LINE_KEY, "line", F.lit(0).alias("cue_start"), F.lit(0).alias("cue_end"),
             F.lit("").alias("predicate"), F.lit("").alias("target_class"), F.lit(0.0).alias("weight"))
-    o = lines.select(*LINE_KEY, "line", F.explode(match_spans(F.col("line"), pat)).alias("o"))
-    o = o.select(*LINE_KEY, "line", F.col("o.start").alias("cue_start"), F.col("o.end").alias("cue_end"),
-                 F.lower("o.match").alias("cue_key"))
+    # A line is cut at its matches; offsets are running sums over gaps and matches.
+    cut = F.arrays_zip(F.split("line", pat, -1).alias("gap"), F.regexp_extract_all("line", F.lit(pat), 0).alias("match"))
+    o = lines.filter(F.col("line").rlike(pat)).select(*LINE_KEY, "line", F.posexplode(cut).alias("_i", "o"))
+    w = Window.partitionBy(*LINE_KEY).orderBy("_i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.coalesce(F.char_length("o.match"), F.lit(0))
+    end = F.sum(F.char_length("o.gap") + size).over(w).cast("int")
+    o = o.select(*LINE_KEY, "line", (end - size).alias("cue_start"), end.alias("cue_end"), F.lower("o.match").alias("cue_key"))
     return o.join(bounded_broadcast(_cues(predicate_cues, kind)), "cue_key").drop("cue_key")
 
 
@@ -215,7 +224,8 @@ def extract_literals(lines: DataFrame, mentions: DataFrame, predicate_cues: Data
                     F.lit(None).cast("string").alias("unit"), F.lit(None).cast("double").alias("value"))
 
 
-NUMBER = r"-?[0-9]+(?:[.,][0-9]+)?"
+# A number keeps all its digits: none is given back to read as a unit.
+NUMBER = r"-?[0-9]++(?:[.,][0-9]++)?+"
 
 
 def extract_measurements(lines: DataFrame, mentions: DataFrame, predicate_cues: DataFrame,
@@ -231,7 +241,7 @@ def extract_measurements(lines: DataFrame, mentions: DataFrame, predicate_cues:
     num_re = r"(?U)^\s*(" + NUMBER + ")"
     occ = occ.withColumn("_rest", rest).withColumn("object", F.regexp_extract("_rest", num_re, 1))
     occ = occ.filter(F.col("object") != "")
-    units = sorted({r["alias"] for r in _bounded_rows(unit_aliases.select("alias"))}, key=lambda s: (-len(s), s))
+    units = sorted({r["alias"] for r in unit_aliases.select("alias").collect()}, key=lambda s: (-len(s), s))
     known = F.lit("")
     if units:
         alt = "|".join(py_regex_quote(u) for u in units)

@@ -41,7 +41,6 @@ HEADER = "=== DYNAMIC ONTOLOGY SCHEMA SLICE ==="
 FOOTER = "=" * 37
 
 SLICE_COLS = ["report_id", "tier", "class_pos", "class_name", "property_pos", "property_name", "target_type"]
-TIER_RANK = {"service": 0, "table": 1, "registry": 2}
 
 
 def _props(pairs) -> Column:

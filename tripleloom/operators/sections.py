@@ -31,23 +31,19 @@ def segment_sections(texts: DataFrame) -> DataFrame:
     when one of them is non-blank.  ``page_range`` spans the pages of the
     section's lines, heading included; ``text`` joins its other lines with LF.
 
-    The text is cut before every heading line with one regular expression;
-    the form feeds before each piece are summed over a small integer array,
-    and the pieces are then exploded to rows so the per-section expressions
-    run in generated code with shared subexpressions.  Numbering kept
-    sections is a window per report, which needs no shuffle when the texts
-    are already partitioned by report.
+    The text is cut before every heading line with one regular expression,
+    and the pieces become rows.  Pages and section numbers are running sums
+    over a report's pieces, so the work grows with the text alone, however
+    many headings it has.  These windows need no shuffle when the texts are
+    already partitioned by report.
     """
-    pieces = F.split("text", HEADING_CUT, -1)
-    t = texts.select("report_id", pieces.alias("_p"))
-    ffs = F.transform("_p", _ff_count)
-    before = F.transform(ffs, lambda x, i: F.aggregate(F.slice(ffs, 1, i), F.lit(0), lambda a, b: a + b))
-    t = t.select("report_id", F.size("_p").alias("_n"),
-                 F.posexplode(F.arrays_zip(F.col("_p").alias("p"), before.alias("before"))).alias("_i", "_z"))
-    p = F.col("_z.p")
+    t = texts.select("report_id", F.posexplode(F.split("text", HEADING_CUT, -1)).alias("_i", "_p"))
+    w = Window.partitionBy("report_id").orderBy("_i")
+    before = F.coalesce(F.sum(_ff_count(F.col("_p"))).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # Every piece but the last ends with the separator before the next heading.
-    body = F.when(F.col("_i") == F.col("_n") - 1, p).otherwise(F.substring(p, 1, F.char_length(p) - 1))
-    t = t.select("report_id", "_i", body.alias("body"), (F.col("_z.before") + 1).alias("page_first"))
+    p = F.col("_p")
+    body = F.when(F.lead("_i").over(w).isNull(), p).otherwise(F.substring(p, 1, F.char_length(p) - 1))
+    t = t.select("report_id", "_i", body.alias("body"), (before + 1).cast("int").alias("page_first"))
     body = F.col("body")
     t = t.select("report_id", "_i", "page_first", "body", body.startswith("#").alias("is_heading"),
                  F.regexp_extract(body, r"^[^\n\f]*", 0).alias("head_line"))

@@ -15,8 +15,6 @@ output folder and return them read back.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tripleloom.operators import quality as Q
@@ -25,131 +23,75 @@ from tripleloom.operators import schema as S
 from tripleloom.operators import sections as SC
 from tripleloom.operators import triples as T
 from tripleloom.operators.outlines import CHUNK_TYPE
-from tripleloom.plans.native import native_run, partitioned_texts
+from tripleloom.plans.native import NativeRun, native_run
 from tripleloom.plans.recorded import recorded_model_run
 from tripleloom.sources import documents as D
-from tripleloom.session import checkpoint_dir
 from tripleloom.sources.sinks import write_table
 
-# Classes kept per document by the native outline (a top-k report of the detector).
-NATIVE_TOP_CLASSES = 3
 UNREADABLE_MESSAGE = "Document could not be read: %s"
-SECTION_ERROR = "Failed to extract chunk %s: %s"
-# Sections longer than this are not scanned by the rules; they get an error row instead.
-MAX_SECTION_CHARS = 2_000_000
 
 
-def outline_documents_native(texts: DataFrame, class_terms: DataFrame,
-                             top_k: int = NATIVE_TOP_CLASSES) -> DataFrame:
+def outline_documents_native(texts: DataFrame, class_terms: DataFrame, sections: DataFrame | None = None) -> DataFrame:
     """Outline every readable report from the rule tables, shaped like a model outline.
 
-    ``texts`` is ``report_id, text`` (partitioned by report).  Returns
-    ``report_id, primary_classes, chunks, error``: the ``top_k`` classes by
-    weighted term hits (ties by name), and the heading sections in order,
-    each with ``chunk_id``, ``page_range`` and a heading-plus-terms
-    description.  ``error`` is always null: the rules cannot fail a document.
+    ``texts`` is ``report_id, text`` (partitioned by report), ``sections``
+    their sections where these exist already.  Returns ``report_id,
+    primary_classes, chunks, error``: all classes with hits, best first (ties
+    by name), and the heading sections in order, each with ``chunk_id``,
+    ``page_range`` and a heading-plus-terms description.  ``error`` is always
+    null: the rules cannot fail a document.
     """
-    sections = SC.segment_sections(texts)
+    sections = SC.segment_sections(texts) if sections is None else sections
     desc = SC.describe_chunks(sections)
     chunk = F.struct(F.col("chunk_pos"), F.struct(
         F.col("chunk_id"), F.col("page_range"), F.col("description")).alias("c"))
     chunks = (sections.join(desc.select("report_id", "chunk_pos", "description"), ["report_id", "chunk_pos"], "left")
               .groupBy("report_id").agg(F.array_sort(F.collect_list(chunk)).alias("_c"))
               .select("report_id", F.transform("_c", lambda x: x["c"]).cast(CHUNK_TYPE).alias("chunks")))
-    classes = (R.detect_classes(texts, class_terms).filter(F.col("class_rank") <= top_k)
-               .groupBy("report_id").agg(F.array_sort(F.collect_list(F.struct("class_rank", "class_name"))).alias("_k"))
-               .select("report_id", F.transform("_k", lambda x: x["class_name"]).alias("primary_classes")))
     docs = texts.select("report_id")
-    out = docs.join(classes, "report_id", "left").join(chunks, "report_id", "left")
+    out = docs.join(ranked_classes(texts, class_terms), "report_id", "left").join(chunks, "report_id", "left")
     return out.select("report_id",
                       F.coalesce("primary_classes", F.array().cast("array<string>")).alias("primary_classes"),
                       F.coalesce("chunks", F.array().cast(CHUNK_TYPE)).alias("chunks"),
                       F.lit(None).cast("string").alias("error"))
 
 
-@dataclass
-class NativeExtraction:
-    outlines: DataFrame
-    chunks: DataFrame
-    triples: DataFrame
-    errors: DataFrame
-    results: DataFrame
-    section_errors: DataFrame
+def ranked_classes(texts: DataFrame, class_terms: DataFrame) -> DataFrame:
+    """``report_id, primary_classes``: the classes of each text with hits, best first."""
+    return (R.detect_classes(texts, class_terms).groupBy("report_id")
+            .agg(F.array_sort(F.collect_list(F.struct("class_rank", "class_name"))).alias("_k"))
+            .select("report_id", F.transform("_k", lambda x: x["class_name"]).alias("primary_classes")))
 
 
-def extract_triples_native(reports: DataFrame, entity_aliases: DataFrame, predicate_cues: DataFrame,
-                           unit_aliases: DataFrame, max_section_chars: int = MAX_SECTION_CHARS):
-    """Typed, scored and provenance-stamped rule triples of every section, plus per-section errors.
-
-    Returns ``(triples, errors)``.  Triples carry ``report_id, chunk_pos,
-    triple_pos`` (order within the section: line, then predicate and object),
-    the triple fields with unit codes normalised, ``score`` and the true
-    ``chunk_id`` and ``source_file``.  A section over ``max_section_chars``
-    yields one error row and no triples; other sections are unaffected.
+def stamped_rule_triples(run: NativeRun, reports: DataFrame) -> DataFrame:
+    """Typed, scored and provenance-stamped rule triples of every section.
+
+    They carry ``report_id, chunk_pos, triple_pos`` (order within the section:
+    line, then predicate and object), the triple fields with unit codes
+    normalised, ``score`` and the true ``chunk_id`` and ``source_file``.
     """
-    run = native_run(reports, entity_aliases, predicate_cues, unit_aliases)
-    oversized = run.sections.filter(F.char_length("text") > max_section_chars)
-    rows = R.score_confidence(run.rule_triples)
-    rows = rows.join(oversized.select("report_id", "chunk_pos"), ["report_id", "chunk_pos"], "left_anti")
     w = Window.partitionBy("report_id", "chunk_pos").orderBy("line_pos", "predicate", "object", "subject")
-    rows = rows.withColumn("triple_pos", (F.row_number().over(w) - 1).cast("int"))
+    rows = run.scored.withColumn("triple_pos", (F.row_number().over(w) - 1).cast("int"))
     uri = reports.select("report_id", D.document_uri_or_synthetic(F.col("document_uri"), F.col("report_id"))
                          .alias("source_file"))
     sec = run.sections.select("report_id", "chunk_pos", "chunk_id")
-    stamped = rows.join(sec, ["report_id", "chunk_pos"]).join(uri, "report_id")
-    triples = stamped.select("report_id", "chunk_pos", "triple_pos", *T.TRIPLE_FIELDS[:8], "chunk_id",
-                             "source_file", "score")
-    errors = oversized.select("report_id", "chunk_pos", "chunk_id", F.format_string(
-        SECTION_ERROR, F.col("chunk_id"), F.format_string("section longer than %d characters",
-                                                          F.lit(max_section_chars))).alias("message"))
-    return triples, errors
-
-
-def _native_ledger(routed: DataFrame, outlines: DataFrame, section_errors: DataFrame) -> DataFrame:
-    unreadable = routed.filter(F.col("kind") == "unreadable").select(
-        "report_id", F.lit(0).alias("_rank"), F.lit("route").alias("stage"), F.lit(None).cast("int").alias("chunk_pos"),
-        F.lit(None).cast("string").alias("chunk_id"), F.format_string(UNREADABLE_MESSAGE, F.col("kind")).alias("message"))
-    empty = outlines.filter(F.size("chunks") == 0).select(
-        "report_id", F.lit(1).alias("_rank"), F.lit("chunks").alias("stage"), F.lit(None).cast("int").alias("chunk_pos"),
-        F.lit(None).cast("string").alias("chunk_id"), F.lit(T.EMPTY_OUTLINE_MESSAGE).alias("message"))
-    failed = section_errors.select("report_id", F.lit(2).alias("_rank"), F.lit("extract").alias("stage"),
-                                   "chunk_pos", "chunk_id", "message")
-    u = unreadable.unionByName(empty).unionByName(failed)
-    w = Window.partitionBy("report_id").orderBy("_rank", "chunk_pos")
-    return u.select("report_id", (F.row_number().over(w) - 1).cast("int").alias("error_pos"),
-                    "stage", "chunk_pos", "chunk_id", "message")
-
-
-def native_extraction(reports: DataFrame, class_terms: DataFrame, entity_aliases: DataFrame,
-                      predicate_cues: DataFrame, unit_aliases: DataFrame, ontology_rows: DataFrame | None = None,
-                      schema_answers: DataFrame | None = None, materialize: bool = True) -> NativeExtraction:
-    """The whole rule-table extraction: outlines, chunks, checked triples, errors, results.
-
-    Triples get a ``verdict`` against the document's resolved schema (the
-    schema is advice: no triple is dropped).  With ``materialize`` the scored
-    triples are checkpointed once, since the verdicts, the checked table and
-    the per-document results all read them.
-    """
-    routed = D.route_documents(reports)
-    texts = partitioned_texts(reports)
-    outlines = outline_documents_native(texts, class_terms)
-    chunks = (outlines.select("report_id", F.posexplode_outer("chunks").alias("chunk_pos", "c"))
-              .join(reports.select("report_id", D.document_uri_or_synthetic(F.col("document_uri"), F.col("report_id"))
-                                   .alias("document_uri")), "report_id")
-              .select("report_id", F.col("chunk_pos").cast("int").alias("chunk_pos"),
-                      F.col("c.chunk_id").alias("chunk_id"), F.col("c.page_range").alias("page_range"),
-                      F.col("c.description").alias("description"), "document_uri",
-                      F.col("chunk_pos").isNull().alias("empty_outline")))
-    triples, section_errors = extract_triples_native(reports, entity_aliases, predicate_cues, unit_aliases)
-    if materialize:
-        checkpoint_dir(triples.sparkSession)
-        triples = triples.checkpoint(eager=True)
-    slices = S.resolve_slices(S.document_classes(outlines), schema_answers, ontology_rows)
-    verdicts = Q.check_conformance(triples, slices).select("report_id", "chunk_pos", "triple_pos", "verdict")
-    checked = triples.join(verdicts, ["report_id", "chunk_pos", "triple_pos"], "left")
-    errors = _native_ledger(routed, outlines, section_errors)
-    results = T.summarize_documents(outlines, chunks, T.collect_triples(triples), errors)
-    return NativeExtraction(outlines, chunks, checked, errors, results, section_errors)
+    return rows.join(sec, ["report_id", "chunk_pos"]).join(uri, "report_id").select(
+        "report_id", "chunk_pos", "triple_pos", *T.TRIPLE_FIELDS[:8], "chunk_id", "source_file", "score")
+
+
+def extract_triples_native(reports: DataFrame, entity_aliases: DataFrame, predicate_cues: DataFrame,
+                           unit_aliases: DataFrame) -> DataFrame:
+    """``stamped_rule_triples`` of all readable reports."""
+    return stamped_rule_triples(native_run(reports, entity_aliases, predicate_cues, unit_aliases), reports)
+
+
+def _native_ledger(outlines: DataFrame) -> DataFrame:
+    """One error for each report that the rules cannot read, or that has no section."""
+    unread = F.col("unread").isNotNull()
+    message = F.when(unread, F.format_string(UNREADABLE_MESSAGE, F.col("unread"))).otherwise(T.EMPTY_OUTLINE_MESSAGE)
+    return outlines.filter(unread | (F.size("chunks") == 0)).select(
+        "report_id", F.lit(0).alias("error_pos"), F.when(unread, "route").otherwise("chunks").alias("stage"),
+        F.lit(None).cast("int").alias("chunk_pos"), F.lit(None).cast("string").alias("chunk_id"), message.alias("message"))
 
 
 def _write_run(results: DataFrame, triples: DataFrame, errors: DataFrame, out_dir: str) -> DataFrame:
@@ -164,21 +106,28 @@ def batch_extract_native(reports: DataFrame, class_terms: DataFrame, entity_alia
                          schema_answers: DataFrame, out_dir: str) -> DataFrame:
     """Run the rule-table extraction and write ``outlines``, ``triples``, ``errors`` and ``results`` below ``out_dir``.
 
+    Every report gets a result.  One without text that the rules can read (a
+    stored PDF, or a remote object whose text is not stored) has no classes,
+    sections or triples, and an error that names its kind.  Triples carry a
+    ``verdict`` against the document's resolved schema; none is dropped.
+
     Outlines and triples are written first and the later tables are built
     from what was written, so the rule pipeline runs once and each table's
     lineage starts at a stored table.  Returns the written results table.
     """
     base = out_dir.rstrip("/")
-    run = native_extraction(reports, class_terms, entity_aliases, predicate_cues, unit_aliases,
-                            ontology_rows, schema_answers)
-    outlines = write_table(run.outlines, f"{base}/outlines")
-    triples = write_table(run.triples, f"{base}/triples")
-    chunks = (outlines.select("report_id", F.posexplode_outer("chunks").alias("chunk_pos", "c"))
-              .join(reports.select("report_id", D.document_uri_or_synthetic(F.col("document_uri"), F.col("report_id"))
-                                   .alias("document_uri")), "report_id")
-              .select("report_id", F.col("chunk_pos").cast("int").alias("chunk_pos"), "document_uri"))
-    errors = write_table(_native_ledger(D.route_documents(reports), outlines, run.section_errors), f"{base}/errors")
-    results = T.summarize_documents(outlines, chunks, T.collect_triples(triples), errors)
+    run = native_run(reports, entity_aliases, predicate_cues, unit_aliases)
+    routed = D.route_documents(reports, keep=("document_uri",)).select(
+        "report_id", D.document_uri_or_synthetic(F.col("document_uri"), F.col("report_id")).alias("document_uri"),
+        F.when(F.col("text").isNull(), F.col("kind")).alias("unread"))
+    found = outline_documents_native(run.texts, class_terms, run.sections)
+    outlines = write_table(routed.join(found, "report_id", "left").select(
+        "report_id", "document_uri", "unread", F.coalesce("primary_classes", F.array().cast("array<string>")).alias("primary_classes"),
+        F.coalesce("chunks", F.array().cast(CHUNK_TYPE)).alias("chunks"), "error"), f"{base}/outlines")
+    slices = S.resolve_slices(S.document_classes(outlines), schema_answers, ontology_rows)
+    triples = write_table(Q.label_conformance(stamped_rule_triples(run, reports), slices), f"{base}/triples")
+    errors = write_table(_native_ledger(outlines), f"{base}/errors")
+    results = T.summarize_documents(outlines, outlines, T.collect_triples(triples), errors)
     return write_table(results, f"{base}/results")
 
 
@@ -187,9 +136,7 @@ def recorded_extraction(reports: DataFrame, model_responses: DataFrame, ontology
     """The replayed model run with each stamped triple labelled against its document's schema."""
     run = recorded_model_run(model_responses, reports)
     slices = S.resolve_slices(S.document_classes(run.fallback), schema_answers, ontology_rows)
-    verdicts = Q.check_conformance(run.stamped, slices).select("report_id", "chunk_pos", "triple_pos", "verdict")
-    checked = run.stamped.join(verdicts, ["report_id", "chunk_pos", "triple_pos"], "left")
-    return run, checked
+    return run, Q.label_conformance(run.stamped, slices)
 
 
 def batch_extract_recorded_model(reports: DataFrame, model_responses: DataFrame, ontology_rows: DataFrame,

@@ -17,8 +17,6 @@ from tripleloom.operators import sections as SC
 from tripleloom.session import checkpoint_dir
 from tripleloom.sources.documents import readable_texts
 
-RULE_UNIT_COLS = R.RULE_COLS
-
 
 def partitioned_texts(reports: DataFrame) -> DataFrame:
     """``report_id, text`` of every readable report, hash-partitioned by report."""
@@ -53,30 +51,22 @@ def native_run(reports: DataFrame, entity_aliases: DataFrame, predicate_cues: Da
                unit_aliases: DataFrame, materialize: bool = True) -> NativeRun:
     """Assemble the rule-extraction tables of every readable report.
 
-    Relations, literals and measurements all read the resolved mentions.  With
-    ``materialize`` the mentions are computed once and checkpointed to the
-    session's shared checkpoint folder, which also cuts their lineage, so the
-    three branches (and a lost executor) do not repeat tokenising and linking.
+    Relations, literals and measurements all read the sections and the resolved
+    mentions.  With ``materialize`` both are computed once and checkpointed to
+    the session's shared checkpoint folder, which also cuts their lineage, so
+    the branches (and a lost executor) do not repeat segmenting and linking.
     """
     texts = partitioned_texts(reports)
     sections = SC.segment_sections(texts)
+    if materialize:
+        checkpoint_dir(sections.sparkSession)
+        sections = sections.checkpoint(eager=True)
     lines = SC.section_lines(sections)
     mentions = R.mentions_with_lines(lines, entity_aliases)
     if materialize:
-        checkpoint_dir(mentions.sparkSession)
         mentions = mentions.checkpoint(eager=True)
     relations = R.extract_relations(mentions, predicate_cues)
     literals = R.extract_literals(lines, mentions, predicate_cues)
     measurements = R.extract_measurements(lines, mentions, predicate_cues, unit_aliases)
     normalized = R.normalize_units(measurements, unit_aliases)
     return NativeRun(texts, sections, lines, mentions, relations, literals, measurements, normalized)
-
-
-def rule_triples_with_units(run: NativeRun) -> DataFrame:
-    """Scored rule triples keeping the unit-normalisation columns of measurements."""
-    extra = ["unit_known", "base_value", "base_unit"]
-    rel = run.relations.select(*R.RULE_COLS, *(F.lit(None).cast(t).alias(c) for c, t in
-                                                zip(extra, ["boolean", "double", "string"])))
-    lit = run.literals.select(*R.RULE_COLS, *(F.lit(None).cast(t).alias(c) for c, t in
-                                               zip(extra, ["boolean", "double", "string"])))
-    return R.score_confidence(rel.unionByName(lit).unionByName(run.normalized))

@@ -8,12 +8,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# An object that repeats a key is valid JSON; the last value counts.
+JSON_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    **JSON_CONF,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

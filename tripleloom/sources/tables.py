@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripleloom.session import JSON_CONF
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``<base>/<name>.parquet``."""
@@ -11,11 +13,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, base).reports`` reads ``reports.parquet``."""
+    """Lazy accessor: ``Tables(spark, base).reports`` reads ``reports.parquet``.
+
+    It also gives the session the JSON settings that the jobs' parsers assume.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        for key, value in JSON_CONF.items():
+            spark.conf.set(key, value)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripleloom.operators import calls as C
 from tripleloom.operators import deliveries as DL
+from tripleloom.operators import graph as G
 from tripleloom.operators import quality as Q
 from tripleloom.operators import reports as RP
 from tripleloom.operators import rules as R
@@ -25,6 +26,7 @@ from tripleloom.sources import ontology as OG
 from tripleloom.sources import requests as RQ
 from tripleloom.session import fresh_path
 from tripleloom.sources.sinks import write_table, write_extraction_events
+from tripleloom.plans import backlog as B
 from tripleloom.plans import extraction as X
 from tripleloom.sources.tables import Tables
 
@@ -311,6 +313,32 @@ def direct_request_extract(spark: SparkSession, base: str) -> DataFrame:
     return X.direct_request_extract(RQ.normalize_requests(t.extract_requests), t.reports, run.results)
 
 
+def extract_request_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Results of direct requests that carry the document itself as text."""
+    t = Tables(spark, base)
+    return X.extract_request_texts(RQ.normalize_requests(t.text_requests), t.reports, t.class_terms, t.entity_aliases,
+                                   t.predicate_cues, t.unit_aliases)
+
+
+def extraction_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Current documents that the next extraction run must process."""
+    return B.extraction_backlog(Tables(spark, base).reports, _run(spark, base))
+
+
+# --- knowledge graph ---------------------------------------------------------
+
+def build_knowledge_graph(spark: SparkSession, base: str) -> DataFrame:
+    """The graph table of all current reports, written and read back."""
+    t = Tables(spark, base)
+    facts = G.build_knowledge_graph(_run(spark, base).stamped, t.reports, t.entity_aliases, t.unit_aliases)
+    return write_table(facts, fresh_path(spark, "knowledge-graph"))
+
+
+def conflicting_measurements(spark: SparkSession, base: str) -> DataFrame:
+    """Quantities for which the knowledge graph holds different values."""
+    return G.conflicting_measurements(build_knowledge_graph(spark, base), Tables(spark, base).unit_aliases)
+
+
 # --- model requests ----------------------------------------------------------
 
 def build_model_requests(spark: SparkSession, base: str) -> DataFrame:

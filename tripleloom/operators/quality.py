@@ -42,9 +42,10 @@ def label_conformance(triples: DataFrame, slices: DataFrame) -> DataFrame:
         per_pred.groupBy("report_id", "class_name").agg(
             F.map_from_entries(F.collect_list(F.struct("property_name", "t"))).alias("preds")),
         ["report_id", "class_name"], "left")
-    schema = per_class.select("report_id", F.col("class_name").alias("_cls"), "preds", F.lit(True).alias("_known"))
-    j = triples.join(schema, (triples["report_id"] == schema["report_id"]) & (F.col("subject_class") == F.col("_cls")),
-                     "left").drop(schema["report_id"])
+    # Both sides may stem from the same outlines, so the schema's columns get names of their own.
+    schema = per_class.select(F.col("report_id").alias("_report"), F.col("class_name").alias("_cls"), "preds",
+                              F.lit(True).alias("_known"))
+    j = triples.join(schema, (F.col("report_id") == F.col("_report")) & (F.col("subject_class") == F.col("_cls")), "left")
     pred = F.try_element_at(F.col("preds"), F.col("predicate"))
 
     def accepts(t: Column) -> Column:
@@ -95,7 +96,12 @@ def name_key(name: Column) -> Column:
 
 
 def canonicalize_entities(triples: DataFrame, entity_aliases: DataFrame) -> DataFrame:
-    """Map subject and object spellings to one canonical name per (class, key).
+    """The canonical names of every triple: ``report_id, chunk_pos, triple_pos, subject, object``."""
+    return with_canonical_names(triples, entity_aliases).select("report_id", "chunk_pos", "triple_pos", "subject", "object")
+
+
+def with_canonical_names(triples: DataFrame, entity_aliases: DataFrame) -> DataFrame:
+    """Replace subject and object spellings by one canonical name per (class, key).
 
     The lexicon wins (smallest entity id among aliases with the same key);
     otherwise the commonest spelling of the key across all subjects and
@@ -103,8 +109,7 @@ def canonicalize_entities(triples: DataFrame, entity_aliases: DataFrame) -> Data
     and names with an empty key are kept as written.
     """
     literal = F.col("object_class").startswith(LITERAL_PREFIX) | (F.col("object_class") == QUANTITY)
-    t = triples.select("report_id", "chunk_pos", "triple_pos", "subject", "subject_class", "object", "object_class",
-                       F.coalesce(literal, F.lit(False)).alias("_lit"))
+    t = triples.withColumn("_lit", F.coalesce(literal, F.lit(False)))
     t = t.withColumn("_sk", name_key(F.col("subject"))).withColumn("_ok", name_key(F.col("object")))
     occ = (t.select(F.col("subject_class").alias("cls"), F.col("_sk").alias("key"), F.col("subject").alias("name"))
            .unionByName(t.filter(~F.col("_lit")).select(F.col("object_class").alias("cls"), F.col("_ok").alias("key"),
@@ -120,7 +125,8 @@ def canonicalize_entities(triples: DataFrame, entity_aliases: DataFrame) -> Data
     j = t.join(cs, ["subject_class", "_sk"], "left").join(co, ["object_class", "_ok"], "left")
     subj = F.when((F.col("_sk") != "") & F.col("_cs").isNotNull(), F.col("_cs")).otherwise(F.col("subject"))
     obj = F.when(~F.col("_lit") & (F.col("_ok") != "") & F.col("_co").isNotNull(), F.col("_co")).otherwise(F.col("object"))
-    return j.select("report_id", "chunk_pos", "triple_pos", subj.alias("subject"), obj.alias("object"))
+    names = {"subject": subj, "object": obj}
+    return j.select(*(names.get(c, F.col(c)).alias(c) for c in triples.columns))
 
 
 def predicate_profile(triples: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tripleloom.operators import schema as S
 from tripleloom.operators import sections as SC
 from tripleloom.operators import triples as T
 from tripleloom.operators.outlines import CHUNK_TYPE
-from tripleloom.plans.native import NativeRun, native_run
+from tripleloom.plans.native import NativeRun, native_run, text_run
 from tripleloom.plans.recorded import recorded_model_run
 from tripleloom.sources import documents as D
 from tripleloom.sources.sinks import write_table
@@ -171,3 +171,33 @@ def direct_request_extract(requests: DataFrame, reports: DataFrame, results: Dat
         F.coalesce("chunks_processed", F.lit(0).cast("bigint")).alias("chunks_processed"),
         F.coalesce("extracted_triples", F.array().cast(f"array<{T.TRIPLE_TYPE}>")).alias("extracted_triples"),
         F.coalesce("errors", F.array().cast("array<string>")).alias("errors"))
+
+
+def extract_request_texts(requests: DataFrame, reports: DataFrame, class_terms: DataFrame, entity_aliases: DataFrame,
+                          predicate_cues: DataFrame, unit_aliases: DataFrame) -> DataFrame:
+    """Extract the documents that direct requests carry as text; one result row per such request.
+
+    ``requests`` is what ``normalize_requests`` gives.  An accepted URI that
+    is neither a remote object nor that of a stored report is the document
+    itself.  It is also the ``source_file`` of the result and of its triples,
+    and joins them only at the end.
+    """
+    stored = reports.select("document_uri").filter("document_uri is not null").distinct()
+    asked = requests.filter("reject_reason is null").filter(~F.col("document_uri").startswith("gs://"))
+    texts = asked.join(stored, "document_uri", "left_anti").select(
+        F.col("request_id").alias("report_id"), F.col("document_uri").alias("text")).repartition("report_id")
+    run = text_run(texts, entity_aliases, predicate_cues, unit_aliases)
+    sections = run.sections.groupBy("report_id").agg(F.count("*").alias("chunks_processed"))
+    order = ["chunk_pos", "line_pos", *T.TRIPLE_FIELDS[:8], "chunk_id"]
+    triples = run.rule_triples.join(run.sections.select("report_id", "chunk_pos", "chunk_id"), ["report_id", "chunk_pos"])
+    triples = triples.groupBy("report_id").agg(F.array_sort(F.collect_list(F.struct(*order))).alias("_t"))
+    j = (texts.join(ranked_classes(texts, class_terms), "report_id", "left").join(sections, "report_id", "left")
+         .join(triples, "report_id", "left"))
+    stamped = F.transform("_t", lambda t: F.struct(*(t[n].alias(n) for n in T.TRIPLE_FIELDS[:9]), F.col("text").alias("source_file")))
+    none = F.array().cast("array<string>")
+    return j.select(
+        F.col("report_id").alias("request_id"), F.lit("success").alias("status"), F.col("text").alias("source_file"),
+        F.coalesce("primary_classes", none).alias("primary_classes"),
+        F.coalesce("chunks_processed", F.lit(0).cast("bigint")).alias("chunks_processed"),
+        F.coalesce(stamped.cast(f"array<{T.TRIPLE_TYPE}>"), F.array().cast(f"array<{T.TRIPLE_TYPE}>")).alias("extracted_triples"),
+        F.when(F.col("chunks_processed").isNull(), F.array(F.lit(T.EMPTY_OUTLINE_MESSAGE))).otherwise(none).alias("errors"))

@@ -49,14 +49,19 @@ class NativeRun:
 
 def native_run(reports: DataFrame, entity_aliases: DataFrame, predicate_cues: DataFrame,
                unit_aliases: DataFrame, materialize: bool = True) -> NativeRun:
-    """Assemble the rule-extraction tables of every readable report.
+    """``text_run`` of every readable report."""
+    return text_run(partitioned_texts(reports), entity_aliases, predicate_cues, unit_aliases, materialize)
+
+
+def text_run(texts: DataFrame, entity_aliases: DataFrame, predicate_cues: DataFrame, unit_aliases: DataFrame,
+             materialize: bool = True) -> NativeRun:
+    """Assemble the rule-extraction tables of texts ``(report_id, text)``, partitioned by ``report_id``.
 
     Relations, literals and measurements all read the sections and the resolved
     mentions.  With ``materialize`` both are computed once and checkpointed to
     the session's shared checkpoint folder, which also cuts their lineage, so
     the branches (and a lost executor) do not repeat segmenting and linking.
     """
-    texts = partitioned_texts(reports)
     sections = SC.segment_sections(texts)
     if materialize:
         checkpoint_dir(sections.sparkSession)

@@ -1,11 +1,12 @@
 """The learned class detector against a plain-Python Naive Bayes and on a separable corpus."""
 
+import json
 import math
 import random
 import re
-from collections import Counter
 
-from tripleloom.operators.classifier import predict_classes, score_classes, train_class_detector
+from tripleloom.operators.classifier import detect_reviewed_classes, predict_classes, read_model, score_classes, train_class_detector
+from tripleloom.session import fresh_path
 
 
 def corpus(n=120, seed=7):
@@ -23,29 +24,19 @@ def corpus(n=120, seed=7):
     return rows, labels
 
 
-def brute_scores(rows, labels, alpha=1.0, min_df=2):
+def brute_scores(rows, labels):
     terms = {i: set(re.findall(r"[^\W\d_]{3,}", t.lower())) for i, t in rows}
-    by_doc = {}
-    for i, c in labels:
-        by_doc.setdefault(i, set()).add(c)
-    n_t = Counter(t for i in by_doc for t in terms[i])
-    vocab = {t for t, n in n_t.items() if n >= min_df}
-    classes = sorted({c for _, c in labels})
-    N = len(by_doc)
+    vocab = set().union(*terms.values())
     out = {}
-    for c in classes:
-        docs_c = [i for i in by_doc if c in by_doc[i]]
-        n_tc = Counter(t for i in docs_c for t in terms[i] if t in vocab)
-        s_c = sum(n_tc.values())
-        s_n = sum(n_t[t] for t in vocab) - s_c
-        bias = math.log(len(docs_c)) - math.log(max(N - len(docs_c), 1))
-        for i, _ in rows:
-            seen = [t for t in terms[i] if t in vocab]
-            if not any(n_tc[t] for t in seen):
-                continue
-            s = bias + sum(math.log((n_tc[t] + alpha) / (s_c + alpha * len(vocab)))
-                           - math.log((n_t[t] - n_tc[t] + alpha) / (s_n + alpha * len(vocab))) for t in seen)
-            out[(i, c)] = s
+    for c in {c for _, c in labels}:
+        own = {i for i, k in labels if k == c}
+        for i in terms:
+            out[i, c] = 0.0
+        for t in vocab:
+            having = {i for i in terms if t in terms[i]}
+            p, q = (len(having & own) + 1) / (len(own) + 2), (len(having - own) + 1) / (len(terms) - len(own) + 2)
+            for i in terms:
+                out[i, c] += math.log(p / q) if i in having else math.log((1 - p) / (1 - q))
     return out
 
 
@@ -71,3 +62,20 @@ def test_held_out_reports_get_their_classes(spark):
     truth = {x for x in labels if x[0] % 5 == 0}
     tp = len(pred & truth)
     assert tp / len(pred) >= 0.9 and tp / len(truth) >= 0.9
+
+
+def test_reviewed_classes_of_held_out_reports(spark):
+    """Made-up outlines label most of the corpus; the rest, and every fifth of them, are predicted."""
+    rows, labels = corpus(200)
+    texts = spark.createDataFrame(rows, "report_id bigint, text string")
+    by_report = {i: [c for k, c in labels if k == i] for i, _ in rows}
+    outlines = [(i, json.dumps({"primary_classes": by_report[i], "chunks": []}) if i % 7 else "cut off {") for i in by_report if i < 180]
+    path = fresh_path(spark, "test-detector")
+    found = detect_reviewed_classes(texts, spark.createDataFrame(outlines, "report_id bigint, response string"), path).collect()
+    judged = {i for i in by_report if i >= 180 or i % 7 == 0}
+    assert {r.report_id for r in found if not r.held_out} <= judged
+    assert {r.report_id for r in found if r.held_out} <= {i for i in by_report if i % 5 == 0} - judged
+    assert all(0.5 < r.score <= 1 for r in found)
+    right = sum(r.class_name in by_report[r.report_id] for r in found)
+    assert right / len(found) > 0.9 and right / sum(len(by_report[i]) for i in {r.report_id for r in found}) > 0.9
+    assert read_model(spark, f"{path}/all")[0].count() == 3

@@ -352,19 +352,19 @@ def build_model_requests(spark: SparkSession, base: str) -> DataFrame:
 
 # --- learned classes -----------------------------------------------------------
 
+def _written_texts(spark: SparkSession, base: str) -> DataFrame:
+    return partitioned_texts(Tables(spark, base).reports).filter(D.has_text(F.col("text")))
+
+
 def learned_class_detector(spark: SparkSession, base: str) -> DataFrame:
-    """Classes predicted for readable reports without a valid outline, learned from outlined ones."""
+    """Classes predicted for reports without a reviewed outline, and for held-out reviewed ones."""
     from tripleloom.operators import classifier as CL
-    t = Tables(spark, base)
-    texts = partitioned_texts(t.reports)
-    labels = CL.outline_labels(_run(spark, base).outlines)
-    model = CL.train_class_detector(texts, labels)
-    unlabelled = texts.join(labels.select("report_id").distinct(), "report_id", "left_anti")
-    return CL.predict_classes(unlabelled, model)
+    return CL.detect_reviewed_classes(_written_texts(spark, base), Tables(spark, base).reviewed_outlines,
+                                      fresh_path(spark, "class-detector"))
 
 
 def class_detector_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Held-out micro precision, recall and F1 of the learned class detector."""
     from tripleloom.operators import classifier as CL
-    t = Tables(spark, base)
-    return CL.evaluate_class_detector(partitioned_texts(t.reports), CL.outline_labels(_run(spark, base).outlines))
+    _, labels = CL.reviewed_labels(Tables(spark, base).reviewed_outlines)
+    return CL.evaluate_class_detector(_written_texts(spark, base), labels)

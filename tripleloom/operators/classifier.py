@@ -1,31 +1,27 @@
-"""A text classifier for report classes, trained on the classes of valid outlines.
-
-Binary-relevance multinomial Naive Bayes over the distinct terms of each
-report (lower-cased letter runs of three or more), one binary problem per
-class.  For class ``c`` and term ``t``, with ``n(t, c)`` labelled reports of
-class ``c`` holding ``t``, ``n(t, ~c)`` the others, ``S_c`` and ``S_~c`` their
-sums over the vocabulary ``V`` and smoothing ``alpha``:
-
-    r(t, c) = log((n(t, c) + alpha) / (S_c + alpha |V|)) - log((n(t, ~c) + alpha) / (S_~c + alpha |V|))
-    score(d, c) = log(N_c / (N - N_c)) + sum over terms t of d of r(t, c)
-
-A term never seen with ``c`` has ``r(t, c) = K_c - log(n(t) + alpha)`` with a
-per-class constant ``K_c``, so the score splits into a dense part computed
-from per-report sums and a sparse correction over the (class, term) pairs
-that occur together in training.  No class-by-vocabulary table is ever
-built: the model is the sparse table plus one row per class and one per
-term, all produced by aggregations and equi-joins.
-
-A report is given every class with a positive score, and at least its best
-one.  Ties rank by class name.
+"""A text classifier for report classes, trained on the classes of reviewed outlines.
+
+One Bernoulli Naive Bayes per class over the distinct terms of each report
+(lower-cased letter runs of three or more).  With ``N_c`` reports of class ``c``
+among ``N``, ``n(t)`` reports holding term ``t``, ``n(t, c)`` of them of class ``c``:
+
+    p = (n(t, c) + 1) / (N_c + 2)        q = (n(t) - n(t, c) + 1) / (N - N_c + 2)
+    score(d, c) = sum over all terms of log((1 - p) / (1 - q))
+                + sum over terms of d of log(p / (1 - p)) - log(q / (1 - q))
+
+A class is likely when its score is positive.  Its frequency is left out, so
+common classes are not given to every report.  The model is one row per class,
+and one per term and class: few classes, so it grows with the vocabulary.
+Everything is aggregations and equi-joins; counts combine map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripleloom.operators.joins import bounded_broadcast
+from tripleloom.operators.outlines import validate_outlines
 from tripleloom.session import checkpoint_dir
+from tripleloom.sources.sinks import write_table
 
 TERM = r"\p{L}{3,}"
 
@@ -36,58 +32,43 @@ def report_terms(texts: DataFrame) -> DataFrame:
         F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))).alias("term")))
 
 
-def train_class_detector(texts: DataFrame, labels: DataFrame, alpha: float = 1.0,
-                         min_df: int = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
+def train_class_detector(texts: DataFrame, labels: DataFrame, labelled: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit the model on ``texts`` (``report_id, text``) and ``labels`` (``report_id, class_name``).
 
-    Returns ``(classes, terms, pairs)``: ``classes`` is ``class_name, bias, k``;
-    ``terms`` is ``term, base`` (the class-free part ``-log(n(t) + alpha)``);
-    ``pairs`` is ``class_name, term, delta`` (``r(t, c)`` minus its dense part).
+    ``labelled`` names the labelled reports where some have no class.  Returns
+    ``(classes, weights)``: ``class_name, bias`` and ``term, class_name, weight``.
     """
-    labels = labels.select("report_id", "class_name").distinct()
-    labelled = labels.select("report_id").distinct()
-    dt = report_terms(texts.join(labelled, "report_id", "left_semi"))
-    df_t = dt.groupBy("term").agg(F.count(F.lit(1)).alias("n_t")).filter(F.col("n_t") >= min_df)
-    dt = dt.join(df_t.select("term"), "term", "left_semi")
-    pair_n = dt.join(labels, "report_id").groupBy("class_name", "term").agg(F.count(F.lit(1)).alias("n_tc"))
-    totals = df_t.agg(F.count(F.lit(1)).alias("V"), F.sum("n_t").alias("S"), F.lit(1).alias("_j"))
-    n_docs = labelled.agg(F.count(F.lit(1)).alias("N"), F.lit(1).alias("_j"))
-    per_class = (pair_n.groupBy("class_name").agg(F.sum("n_tc").alias("S_c"))
-                 .join(labels.groupBy("class_name").agg(F.count(F.lit(1)).alias("N_c")), "class_name"))
-    # The one-row totals are joined on a constant key (a single-row broadcast), not crossed.
-    per_class = per_class.withColumn("_j", F.lit(1)).join(F.broadcast(totals), "_j").join(F.broadcast(n_docs), "_j")
-    a = F.lit(float(alpha))
-    denom_c = F.col("S_c") + a * F.col("V")
-    denom_n = (F.col("S") - F.col("S_c")) + a * F.col("V")
-    classes = per_class.select(
-        "class_name",
-        (F.log(F.col("N_c")) - F.log(F.greatest(F.col("N") - F.col("N_c"), F.lit(1)))).alias("bias"),
-        (F.log(a) - F.log(denom_c) + F.log(denom_n)).alias("k"),
-        F.log(denom_c).alias("log_dc"), F.log(denom_n).alias("log_dn"))
-    terms = df_t.select("term", "n_t", (-F.log(F.col("n_t") + a)).alias("base"))
-    pairs = (pair_n.join(terms, "term").join(bounded_broadcast(classes), "class_name")
-             .select("class_name", "term",
-                     (F.log(F.col("n_tc") + a) - F.col("log_dc")
-                      - F.log(F.col("n_t") - F.col("n_tc") + a) + F.col("log_dn")
-                      - (F.col("k") + F.col("base"))).alias("delta")))
-    # The fitted tables are read several times when scoring: store them once.
     checkpoint_dir(texts.sparkSession)
-    return (classes.select("class_name", "bias", "k").checkpoint(), terms.select("term", "base").checkpoint(),
-            pairs.checkpoint())
-
-
-def score_classes(texts: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
-    """``report_id, class_name, score`` for every class with a term seen together in training."""
-    classes, terms, pairs = model
-    dt = report_terms(texts).join(terms, "term")
-    dense = dt.groupBy("report_id").agg(F.count(F.lit(1)).alias("n_d"), F.sum("base").alias("base_d"))
-    sparse = dt.join(pairs, "term").groupBy("report_id", "class_name").agg(F.sum("delta").alias("delta_d"))
-    j = sparse.join(dense, "report_id").join(bounded_broadcast(classes), "class_name")
-    score = F.col("bias") + F.col("n_d") * F.col("k") + F.col("base_d") + F.col("delta_d")
-    return j.select("report_id", "class_name", score.alias("score"))
-
-
-def predict_classes(texts: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    labels = labels.select("report_id", "class_name").distinct()
+    labelled = (labels if labelled is None else labelled).select("report_id").distinct()
+    texts = texts.join(labelled, "report_id", "left_semi")
+    dt = report_terms(texts)
+    present = labels.join(texts.select("report_id"), "report_id", "left_semi")
+    sizes = present.groupBy("class_name").agg(F.count("*").alias("n_c"))
+    # One row holds all classes; every term meets it once.
+    classes = sizes.agg(F.collect_list(F.struct("class_name", "n_c")).alias("_c"), F.lit(1).alias("_j"))
+    total = texts.agg(F.count("*").alias("n"), F.lit(1).alias("_j"))
+    terms = dt.groupBy("term").agg(F.count("*").alias("n_t"), F.lit(1).alias("_j"))
+    every = terms.join(F.broadcast(classes), "_j").join(F.broadcast(total), "_j").select("term", "n_t", "n", F.inline("_c"))
+    both = dt.join(present, "report_id").groupBy("term", "class_name").agg(F.count("*").alias("n_tc"))
+    c = every.join(both, ["term", "class_name"], "left").withColumn("n_tc", F.coalesce("n_tc", F.lit(0)))
+    p = (F.col("n_tc") + 1) / (F.col("n_c") + 2)
+    q = (F.col("n_t") - F.col("n_tc") + 1) / (F.col("n") - F.col("n_c") + 2)
+    c = c.select("term", "class_name", F.log((1 - p) / (1 - q)).alias("absent"), F.log(p / (1 - p)).alias("_p"),
+                 F.log(q / (1 - q)).alias("_q")).checkpoint()
+    return (c.groupBy("class_name").agg(F.sum("absent").alias("bias")),
+            c.select("term", "class_name", (F.col("_p") - F.col("_q")).alias("weight")))
+
+
+def score_classes(texts: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """``report_id, class_name, score`` of every class, for texts with a known term."""
+    classes, weights = model
+    found = report_terms(texts).join(weights, "term").groupBy("report_id", "class_name").agg(F.sum("weight").alias("_w"))
+    return found.join(bounded_broadcast(classes), "class_name").select(
+        "report_id", "class_name", (F.col("bias") + F.col("_w")).alias("score"))
+
+
+def predict_classes(texts: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
     """Predicted classes per report: ``report_id, class_rank, class_name, score``."""
     s = score_classes(texts, model)
     w = Window.partitionBy("report_id").orderBy(F.col("score").desc(), F.col("class_name").asc())
@@ -126,3 +107,45 @@ def evaluate_class_detector(texts: DataFrame, labels: DataFrame, fraction_pct: i
     r = F.col("tp") / F.col("actual")
     return m.select("tp", "predicted", "actual", p.alias("precision"), r.alias("recall"),
                     (2 * p * r / (p + r)).alias("f1"))
+
+
+def reviewed_labels(reviewed_outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Reports with a valid reviewed outline, and their distinct classes, possibly none."""
+    calls = reviewed_outlines.select("report_id", F.lit("outline").alias("stage"), F.col("response").isNull().alias("failed"),
+                                     F.lit(None).cast("string").alias("error"), "response")
+    valid = validate_outlines(calls).filter("error is null")
+    return valid.select("report_id"), outline_labels(valid)
+
+
+def store_model(model: tuple[DataFrame, DataFrame], path: str) -> tuple[DataFrame, DataFrame]:
+    """Write a trained model below ``path`` and return it read from there."""
+    return tuple(write_table(part, f"{path}/{name}") for part, name in zip(model, ("classes", "weights")))
+
+
+def read_model(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """A model that ``store_model`` wrote."""
+    return tuple(spark.read.parquet(f"{path}/{name}") for name in ("classes", "weights"))
+
+
+def detect_reviewed_classes(texts: DataFrame, reviewed_outlines: DataFrame, path: str) -> DataFrame:
+    """Classes of reports that no reviewer has outlined, and of held-out ones: ``report_id, class_name, score, held_out``.
+
+    Unlabelled reports are judged by a model of all labelled ones.  Every
+    fifth labelled report (by id) is judged too, by a model that has not seen
+    them, so that the detector can be measured.  ``score`` is the probability
+    of the class; only likely classes give a row.  Both models are stored
+    below ``path``.
+    """
+    checkpoint_dir(texts.sparkSession)
+    labelled, labels = reviewed_labels(reviewed_outlines)
+    labelled, labels = labelled.checkpoint(), labels.checkpoint()
+    held_out = F.col("report_id") % 5 == 0
+
+    def judged(model: tuple[DataFrame, DataFrame], texts: DataFrame, held: bool) -> DataFrame:
+        likely = score_classes(texts, model).filter("score > 0")
+        return likely.select("report_id", "class_name", (1 / (1 + F.exp(-F.col("score")))).alias("score"), F.lit(held).alias("held_out"))
+
+    whole = store_model(train_class_detector(texts, labels, labelled), f"{path}/all")
+    part = store_model(train_class_detector(texts, labels.filter(~held_out), labelled.filter(~held_out)), f"{path}/without-held-out")
+    return judged(whole, texts.join(labelled, "report_id", "left_anti"), False).union(
+        judged(part, texts.join(labelled.filter(held_out), "report_id", "left_semi"), True))

@@ -28,6 +28,7 @@ from tripleloom.session import fresh_path
 from tripleloom.sources.sinks import write_table, write_extraction_events
 from tripleloom.plans import backlog as B
 from tripleloom.plans import extraction as X
+from tripleloom.plans import reprocess as RE
 from tripleloom.sources.tables import Tables
 
 
@@ -320,6 +321,12 @@ def extract_request_texts(spark: SparkSession, base: str) -> DataFrame:
                                    t.predicate_cues, t.unit_aliases)
 
 
+def reprocess_failed_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Failed upload messages tried again, with the results of those that recover."""
+    t = Tables(spark, base)
+    return RE.reprocess_failed_uploads(t.failed_uploads, t.reports, t.model_responses, fresh_path(spark, "reprocessed"))
+
+
 def extraction_backlog(spark: SparkSession, base: str) -> DataFrame:
     """Current documents that the next extraction run must process."""
     return B.extraction_backlog(Tables(spark, base).reports, _run(spark, base))

@@ -18,7 +18,6 @@ from pyspark.sql.types import StringType
 
 LETTER = r"\p{L}"
 ALNUM = r"[\p{L}\p{N}]"
-WS = r"(?U)\s"
 ASCII_ONLY = r"^[\x00-\x7F]*$"
 
 

@@ -17,7 +17,6 @@ from tripleloom.operators import reports as RP
 from tripleloom.operators import rules as R
 from tripleloom.operators import schema as S
 from tripleloom.operators import sections as SC
-from tripleloom.operators import triples as T
 from tripleloom.plans.native import native_run, partitioned_texts
 from tripleloom.plans.recorded import recorded_model_run
 from tripleloom.sources import documents as D

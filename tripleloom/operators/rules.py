@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tripleloom.functions.text import ALNUM, WS, fold, py_regex_quote
+from tripleloom.functions.text import ALNUM, fold, py_regex_quote
 from tripleloom.operators.joins import bounded_broadcast
 
 LINE_KEY = ["report_id", "chunk_pos", "line_pos"]

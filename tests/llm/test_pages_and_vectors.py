@@ -35,11 +35,14 @@ def test_weights_hold_for_pages_not_learnt_from():
 def test_main_text_of_odd_pages(spark):
     article = "<article><h1>A &amp; B</h1><p>First\n  line<br>goes <b>o</b>n.<p>Second &lt;one&gt;</article>"
     pages = [(1, None), (2, ""), (3, "<p>"), (4, f"<nav><a>Home</a></nav>{article}<footer>&copy; us</footer>"),
-             (5, "<article><p>Open <script>var t='</p>'; unclosed"), (6, f"<!-- {article}"), (7, "<article><p>" + "word " * 50_000)]
+             (5, "<article><p>Open <script>var t='</p>'; unclosed"), (6, f"<!-- {article}"), (7, "<article><p>" + "word " * 50_000),
+             (8, "<article><p>first</p><svg-icon></svg-icon><button-group><p>second</p></button-group><title-bar></title-bar><p>third</p></article>"),
+             (9, "<article><p>first</p><svg class='a>b' /><p>second</p><svg/><p>third<svg a='/'><path/>no</svg></p></article>")]
     df = spark.createDataFrame(pages, "page_id long, html string").withColumn("text", F.lit("replaced"))
     text = {r.page_id: r.text for r in extract_main_text(df).collect()}
     assert text[1] == text[2] == text[3] == text[6] == "" and text[5] == "Open"
     assert text[4] == "A & B First line goes on. Second <one>" and len(text[7]) == 249_999
+    assert text[8] == text[9] == "first second third"
     assert extract_main_text(df.limit(0)).count() == 0
 
 

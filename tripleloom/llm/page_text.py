@@ -30,8 +30,10 @@ BIAS = ""
 #: The most that a word scores for or against the stretch around it.  A long advert must not part an article.
 FOR, AGAINST = 1.0, 0.3
 
+#: A name goes on after a hyphen: ``svg-icon`` is an element of its own.  Of the hidden ones, only ``<svg/>`` can close itself.
 _TOKENS = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({HIDDEN.replace(" ", "|")})\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?![^\s/>])(?:[^"'>]++|"[^"]*"|'[^']*')*+>(?<=/>)"""
+    rf"""|<({HIDDEN.replace(" ", "|")})(?![^\s/>]).*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^"'>]++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|([^<]+|<)""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I).findall
 _PARTS = re.compile(r"[a-z]+").findall

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tripleloom.llm.license_rules import RULES
+from tripleloom.llm.license_rules import RULES, Rule
 from tripleloom.llm.licenses import scan_licenses
 from tripleloom.llm.packing import pack_documents
 from tripleloom.llm.personal import KINDS, accepted_spans, find_personal_data, learn_span_weights, mask_personal_data, passes_luhn, strict_spans
@@ -100,7 +100,8 @@ def test_links_connect_what_chains_of_near_marks_connect():
 def test_phrases_and_rules(spark):
     texts = [None, "", "Some words, CC-BY 4.0 and cc by; All rights\nreserved.", "Licensed under the Apache License, Version 2.0.",
              "This is the MIT License", "GNU General Public License v3.0 or any later version", "mit der Zeit", "(c) Copyright 2020 Ann",
-             "Creative Commons Attribution-NonCommercial 4.0", "é all rights reserved all rights reserved", "general public license " * 3000]
+             "Creative Commons Attribution-NonCommercial 4.0", "é all rights reserved all rights reserved", "general public license " * 3000,
+             "Unauthorized copying is prohibited. Copyright 2020 Acme", "Unauthorized use of this copyright notice"]
     r = {x.doc_id: x for x in scan_licenses(documents(spark, texts)).collect()}
     assert (r[1].n_words, r[1].n_base, r[1].first_word, r[1].labels, r[1].score) == (0, 0, None, "", 0.0) == r[2][1:4] + r[2][6:]
     assert (r[3].n_words, r[3].n_base, r[3].first_word, r[3].last_word) == (12, 3, 2, 9)
@@ -109,6 +110,23 @@ def test_phrases_and_rules(spark):
     assert r[7].labels == "" and r[7].score == 0 and r[8].labels == "copyright" and r[9].labels == "cc-by-nc-4.0"
     assert (r[10].n_base, r[10].first_word, r[10].last_word) == (2, 1, 4)
     assert (r[11].n_words, r[11].n_base, r[11].last_word) == (9000, 3000, 8997)
+    assert r[12].labels == r[13].labels == "copyright,proprietary"
+
+
+def test_only_matches_inside_an_earlier_one_are_dropped(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abc", k=rng.randint(0, 12))) for _ in range(400)]
+    for _ in range(4):
+        rules = [Rule("", "", str(i), " ".join(rng.choices(["a", "b", "c", "[ab]"], k=rng.randint(1, 4))), i / 10) for i in range(5)]
+        found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts), rules).collect()}
+        for i, text in enumerate(texts, 1):
+            claimed, expected = [], []
+            for rule in rules:
+                spans = [m.span() for m in re.finditer(f"(?<= )(?:{rule.pattern})(?= )", f" {text} ")]
+                if any(not any(c <= a and b <= d for c, d in claimed) for a, b in spans):
+                    expected.append(rule.label)
+                claimed += spans
+            assert found[i] == ",".join(expected), (text, rules)
 
 
 def test_every_rule_holds_its_stem():

@@ -2,8 +2,8 @@
 
 A text is reduced to lower-case words.  Few texts contain any of the rules' stems; only those are
 searched, and of the rules only those whose keyword occurs.  Rules run in order of priority.  A match
-claims its words by blanking them, so a later rule cannot report what lies inside an earlier match:
-``apache license version 2 0`` gives one label, not a second one for the bare name.
+that lies inside one of an earlier rule is not reported: ``apache license version 2 0`` gives one label,
+not a second one for the bare name.  Matches that only overlap are both reported.
 
 Everything is column expressions: no shuffle, and each row is judged on its own.
 """
@@ -38,21 +38,51 @@ def _any_in(text: Column, parts: Iterable[str]) -> Column:
     return reduce(or_, (F.contains(text, F.lit(p)) for p in parts))
 
 
+def _running_sums(numbers: Column) -> Column:
+    """Sums of an array up to each place: every step adds what lies 1, 2, 4 ... places before."""
+    steps = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda step: step < F.size(numbers))
+    return F.aggregate(steps, numbers, lambda sums, step: F.transform(
+        sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0))))
+
+
+def _spans(ends: Column, new: bool) -> Column:
+    """``(start, new, end)`` of the matches, from the ends of the parts of a text of which every second is a match."""
+    return F.transform(F.sequence(F.lit(1), F.size(ends) - 2, F.lit(2)), lambda i: F.struct(
+        F.get(ends, i - 1).alias("start"), F.lit(new).alias("new"), F.get(ends, i).alias("end")))
+
+
+def _any_outside(spans: Column) -> Column:
+    """Whether a new span lies inside none of the others."""
+    start = F.struct(F.lit(0).alias("reach"), F.lit(False).alias("outside"))
+    return F.aggregate(F.array_sort(spans), start, lambda s, span: F.struct(
+        F.when(span["new"], s["reach"]).otherwise(F.greatest(s["reach"], span["end"])).alias("reach"),
+        (s["outside"] | (span["new"] & (span["end"] > s["reach"]))).alias("outside")), lambda s: s["outside"])
+
+
 def _detect(words: Column, rules: list[Rule]) -> Column:
     """``(labels, score)`` of the rules that match; ``score`` is the confidence of the surest."""
     table = F.array(*(F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.label).alias("label"),
                                F.lit(f"(?<= )(?:{r.pattern})(?= )").alias("pattern"),
                                F.lit(r.confidence).alias("confidence")) for r in rules))
 
-    def apply(found: Column, rule: Column) -> Column:
-        left = F.regexp_replace(found["left"], rule["pattern"], F.lit("|"))
-        return F.when(left == found["left"], found).otherwise(F.struct(
-            left.alias("left"), F.array_append(found["labels"], rule["label"]).alias("labels"),
-            F.greatest(found["score"], rule["confidence"]).alias("score")))
+    def sizes(rule: Column) -> Column:
+        parts = F.split(F.regexp_replace(words, rule["pattern"], F.lit("|$0|")), r"\|")
+        return F.struct(rule["label"].alias("label"), rule["confidence"].alias("confidence"),
+                        F.transform(parts, F.octet_length).alias("sizes"))
+
+    def apply(found: Column, match: Column) -> Column:
+        outside = _any_outside(F.concat(found["claimed"], _spans(match["ends"], True)))
+        return F.when(outside, F.struct(
+            F.concat(found["claimed"], _spans(match["ends"], False)).alias("claimed"),
+            F.array_append(found["labels"], match["label"]).alias("labels"),
+            F.greatest(found["score"], match["confidence"]).alias("score"))).otherwise(found)
 
-    start = F.struct(words.alias("left"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
+    start = F.struct(F.array().cast("array<struct<start:int,new:boolean,end:int>>").alias("claimed"),
+                     F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
     used = F.filter(table, lambda rule: F.contains(words, rule["keyword"]))
-    return F.aggregate(used, start, apply, lambda found: F.struct(found["labels"], found["score"]))
+    matches = F.transform(F.filter(F.transform(used, sizes), lambda m: F.size(m["sizes"]) > 1), lambda m: F.struct(
+        m["label"].alias("label"), m["confidence"].alias("confidence"), _running_sums(m["sizes"]).alias("ends")))
+    return F.aggregate(matches, start, apply, lambda found: F.struct(found["labels"], found["score"]))
 
 
 def scan_licenses(docs: DataFrame, rules: list[Rule] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

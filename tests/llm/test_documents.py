@@ -86,6 +86,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(documents(spark, texts).limit(0), shingle=3).count() == 0
 
 
+def test_different_texts_under_one_id_stay(spark):
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(f"w{rng.randrange(500)}" for _ in range(300)) for _ in range(4))
+    rows = [(2, a), (2, b), (1, a), (2, b), (None, b), (None, c), (None, c), (3, d)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), shingle=3).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 1), (b, 2), (c, None), (d, 3)])
+
+
 def test_links_connect_what_chains_of_near_marks_connect():
     rng = random.Random(4)
     marks = [rng.getrandbits(63)]

@@ -114,12 +114,13 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int = MAX_BITS, id_
 
 def keep_one_of_each(docs: DataFrame, shingle: int, max_bits: int = MAX_BITS, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``docs`` with only the document of the smallest id of each group of near duplicates.
+    """``docs`` with one row of each group of near duplicates, that of the smallest id; rows without an id come last.
 
-    Rows that repeat an id are one document, of which one row stays; rows without an id all stay.
+    Rows are told apart by a key of their own, so different texts that share an id all stay.
     """
-    groups = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    gone = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col)
-    known = docs.join(gone, id_col, "left_anti")
-    return known.filter(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(
-        known.filter(F.col(id_col).isNull()))
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    doc = F.col("doc")
+    key = F.struct(doc[id_col].isNull().alias("last"), doc[id_col].alias("id"), "row")
+    groups = near_duplicates(rows.select(key.alias("key"), doc[text_col].alias("text")), shingle, max_bits, "key", "text")
+    gone = groups.filter(F.col("key.row") != F.col("component_id.row")).select("key.row")
+    return rows.join(gone, "row", "left_anti").select("doc.*")

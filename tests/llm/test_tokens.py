@@ -55,6 +55,18 @@ def test_backtracking_equals_sentencepiece():
         assert own.decode(ids + [2]) == library.decode(ids + [2]), text
 
 
+def test_only_two_pieces_are_ever_merged():
+    path = vocabulary(None, "piece_bpe_32k.model")
+    with open(path, "rb") as f:
+        own = PieceEncoder(f.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    merged, merge = [], own.merge
+    own.merge = lambda text: merged.append(len(text)) or merge(text)
+    for text in ("    " + "return" * 50, "a\n" + " " * 300 + "b", " " * 301):
+        assert np.frombuffer(own.encode(text), "<i4").tolist() == library.encode(text)
+    assert max(merged) <= 2 * max(map(len, own.ids))
+
+
 def test_pieces_of_odd_rows(rows):
     path = vocabulary(None, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

@@ -56,13 +56,15 @@ class PieceEncoder:
         for piece in self.ids:
             self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
+        #: Characters of the longest piece.
+        self.most = max(map(len, self.ids))
         #: The next shorter piece that a piece starts with.
         self.shorter = {p: next((p[:k] for k in range(len(p) - 1, 0, -1) if p[:k] in self.ids), "") for p in self.ids}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("pieces that go on after a space are not supported")
         self.texts = [self._text(p, spec.trainer_spec.unk_surface) for p in spec.pieces]
         self.pairs: dict[tuple[str, str], bool] = {}
-        #: Ids of a word after one space.
+        #: Ids of a word after one space; further spaces before it belong to the word.
         self.words = RememberedWords(lambda word: self._ids(self.backtrack(SPACE + word)), MAX_WORDS)
 
     @staticmethod
@@ -107,9 +109,10 @@ class PieceEncoder:
 
     def longest(self, word: str, at: int) -> str:
         """The longest piece that starts at ``at``, or the single character there."""
-        for end, size in self.automaton.iter_long(word, at):
-            return word[at:end + 1] if end - size + 1 == at else word[at]
-        return word[at]
+        text = word[at:at + self.most]
+        for end, size in self.automaton.iter_long(text):
+            return text[:size] if end + 1 == size else text[0]
+        return text[0]
 
     def backtrack(self, word: str) -> list[str]:
         """Pieces of a word by longest matches that agree with their neighbours."""
@@ -134,18 +137,11 @@ class PieceEncoder:
         ids = [i for p in pieces for i in ((self.ids[p],) if p in self.ids else map(self.bytes.__getitem__, p.encode()))]
         return np.array(ids, "<i4").tobytes()
 
-    def _run(self, run: str) -> bytes:
-        """The ids of one word with all spaces before it.
-
-        Runs of spaces have pieces of equal scores, which neighbours alone do not decide, so they are merged.
-        """
-        return self._ids(self.merge(run)) if run[1:2] in ("", SPACE) else self.words[run[1:]]
-
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers, without begin or end id."""
         words = text.split(" ")
         if "" in words or SPACE in text:
-            return b"".join(map(self._run, _RUNS(SPACE + text.replace(" ", SPACE)))) if text else b""
+            return b"".join(self.words[run[1:]] for run in _RUNS(SPACE + text.replace(" ", SPACE))) if text else b""
         return b"".join(map(self.words.__getitem__, words))
 
     def decode(self, ids: list[int]) -> str:

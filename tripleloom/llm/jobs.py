@@ -6,9 +6,12 @@ document, page, vector or piece, with digests in place of bulky results.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripleloom.llm.counts import count_tokens
+from tripleloom.llm.filter_audit import audit_filters, failure_masks
 from tripleloom.llm.licenses import scan_licenses
 from tripleloom.llm.packing import pack_documents
 from tripleloom.llm.page_text import extract_main_text
@@ -18,7 +21,9 @@ from tripleloom.llm.quality import base_failed, is_clean, judge_quality
 from tripleloom.llm.simhash import near_duplicates
 from tripleloom.llm.token_files import read_token_files, write_token_files
 from tripleloom.llm.tokens import vocabulary
+from tripleloom.llm.vector_codes import compress_vectors
 from tripleloom.llm.vectors import near_vectors
+from tripleloom.operators.joins import bounded_broadcast
 from tripleloom.session import fresh_path
 from tripleloom.sources.tables import read_table
 
@@ -100,3 +105,18 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [(F.size("strict") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(written(F.col("strict")), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as eight hexadecimal codes, its error and that of all with the same label, and a digest of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, sf_dir, "embeddings"), keep=("label",))
+    totals = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(bounded_broadcast(totals), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order of applying them."""
+    masks = failure_masks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return audit_filters(masks, "ABCDE")

@@ -4,10 +4,13 @@ import json
 import math
 from collections import defaultdict
 
+import pytest
+
 from tripleloom import jobs
 from tripleloom.operators.graph import conflicting_measurements
-from tripleloom.plans.reprocess import reprocess_failed_uploads
+from tripleloom.plans.reprocess import dead_letters, recovered_messages, reprocess_failed_uploads
 from tripleloom.session import fresh_path
+from tripleloom.sources.buckets import MergedTable
 from tripleloom.sources.tables import Tables
 
 FACT = ("subject", "subject_class", "predicate", "object", "object_class", "unit", "value")
@@ -65,15 +68,24 @@ def test_backlog_states(spark, odd):
     assert {r.report_id: tuple(r)[1:] for r in jobs.extraction_backlog(spark, odd).collect()} == expected
 
 
-def test_failed_uploads_recover_once(spark, odd):
-    t, table = Tables(spark, odd), fresh_path(spark, "test-reprocessed")
-    args = (t.failed_uploads, t.reports, t.model_responses, table)
-    first, again = ({r.message_id: r for r in reprocess_failed_uploads(*args).collect()} for _ in range(2))
+def test_failed_uploads_recover_once(spark, odd, monkeypatch):
+    t, folder, extracted = Tables(spark, odd), fresh_path(spark, "test-reprocessed"), []
+
+    def extract(items):
+        extracted.append(items.count())
+        return jobs.recorded_extract(t)(items)
+
+    with monkeypatch.context() as broken:  # the first run stops during its first write
+        broken.setattr(MergedTable, "_commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            reprocess_failed_uploads(t.failed_uploads, extract, folder)
+    first, again = ({r.message_id: r for r in reprocess_failed_uploads(t.failed_uploads, extract, folder).collect()} for _ in range(2))
     assert first == again and {r.outcome for r in first.values()} >= {"recovered", "exhausted"}
     recovered = {i for i, r in first.items() if r.outcome == "recovered"}
-    assert sorted(r.message_id for r in spark.read.parquet(f"{table}/results").collect()) == sorted(recovered)
+    assert extracted == [len(recovered), len(recovered), 0]
+    assert sorted(r.message_id for r in recovered_messages(spark, folder).read().collect()) == sorted(recovered)
     assert all((r.errors is not None) == (i in recovered) for i, r in first.items())
-    dead = [r.message_id for r in spark.read.parquet(f"{table}/dead_letters").collect()]
+    dead = [r.message_id for r in dead_letters(spark, folder).read().collect()]
     assert sorted(dead) == sorted(i for i, r in first.items() if r.outcome in ("exhausted", "failed"))
 
 

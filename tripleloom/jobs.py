@@ -25,6 +25,7 @@ from tripleloom.sources import ontology as OG
 from tripleloom.sources import requests as RQ
 from tripleloom.session import fresh_path
 from tripleloom.sources.sinks import write_table, write_extraction_events
+from tripleloom.plans import arrivals as A
 from tripleloom.plans import backlog as B
 from tripleloom.plans import extraction as X
 from tripleloom.plans import reprocess as RE
@@ -323,7 +324,12 @@ def extract_request_texts(spark: SparkSession, base: str) -> DataFrame:
 def reprocess_failed_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Failed upload messages tried again, with the results of those that recover."""
     t = Tables(spark, base)
-    return RE.reprocess_failed_uploads(t.failed_uploads, t.reports, t.model_responses, fresh_path(spark, "reprocessed"))
+    return RE.reprocess_failed_uploads(t.failed_uploads, recorded_extract(t), fresh_path(spark, "reprocessed"))
+
+
+def recorded_extract(t: Tables) -> A.Extract:
+    """Results of arriving work from the logged model calls."""
+    return lambda items: A.recorded_results(items, A.current_documents(t.reports), t.model_responses)
 
 
 def extraction_backlog(spark: SparkSession, base: str) -> DataFrame:

@@ -135,7 +135,16 @@ def resolve_slices(doc_classes: DataFrame, schema_answers: DataFrame | None = No
     A tier whose source is ``None`` is skipped.  The table tier is consulted
     only for non-empty class lists; a class unknown to a winning table tier is
     dropped even when the registry knows it.  Carries ``description``.
+
+    Documents with the same class list share one resolution.
     """
+    keyed = doc_classes.withColumn("_list", F.to_json("class_list"))
+    lists = keyed.select(F.col("_list").alias("report_id"), "class_list", "class_pos", "class_name").distinct()
+    found = _first_tier(lists, schema_answers, ontology_rows).withColumnRenamed("report_id", "_list")
+    return keyed.select("report_id", "_list").distinct().join(found, "_list").drop("_list")
+
+
+def _first_tier(doc_classes: DataFrame, schema_answers: DataFrame | None, ontology_rows: DataFrame | None) -> DataFrame:
     tiers = []
     if schema_answers is not None:
         tiers.append(service_schema(doc_classes, schema_answers))
@@ -205,9 +214,14 @@ def attach_schema(chunks: DataFrame, outlines: DataFrame, schema_answers: DataFr
     Documents left without any schema row are resolved again with an empty
     class list, which the registry always answers.
     """
-    texts = schema_text_for(outlines, schema_answers, ontology_rows)
+    return chunks.join(schema_texts(outlines, resolve_slices(document_classes(outlines), schema_answers, ontology_rows)),
+                       "report_id", "left")
+
+
+def schema_texts(outlines: DataFrame, slices: DataFrame) -> DataFrame:
+    """``report_id, schema_text`` of every outlined document, given its resolved slice."""
+    texts = render_schema_text(group_class_schemas(slices))
     missing = outlines.join(texts, "report_id", "left_anti").select(
         "report_id", F.array().cast("array<string>").alias("primary_classes"))
     again = schema_text_for(missing, None, None)
-    all_texts = texts.unionByName(again)
-    return chunks.join(all_texts, "report_id", "left")
+    return texts.unionByName(again)

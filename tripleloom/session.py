@@ -8,8 +8,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# An object that repeats a key is valid JSON; the last value counts.
-JSON_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
+JOB_CONF = {
+    # An object that repeats a key is valid JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Inside a micro-batch, a join after a union that kept its inputs' partitioning fails with unequal partitions.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,7 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    **JSON_CONF,
+    **JOB_CONF,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -77,6 +81,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run made itself."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use a local path."""
     if path.startswith("file:"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleloom.session import JSON_CONF
+from tripleloom.session import JOB_CONF
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -15,13 +15,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 class Tables:
     """Lazy accessor: ``Tables(spark, base).reports`` reads ``reports.parquet``.
 
-    It also gives the session the JSON settings that the jobs' parsers assume.
+    It also gives the session the settings that the jobs assume.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
-        for key, value in JSON_CONF.items():
+        for key, value in JOB_CONF.items():
             spark.conf.set(key, value)
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The rule tables (class terms, entity aliases, predicate cues, unit aliases)
 are small, fixed dimension tables.  Lookups into them are equi-joins that
-broadcast the rule side behind a measured row bound; patterns built from cue
-and unit spellings are compiled once from the bounded tables.
+broadcast the rule side behind a measured row bound; unit spellings are
+compiled into one pattern.
 
 All per-line work is keyed by ``(report_id, chunk_pos, line_pos)``.  When the
 input lines are hash-partitioned by ``report_id`` (as the native plan does
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tripleloom.functions.text import ALNUM, fold, py_regex_quote
 from tripleloom.operators.joins import bounded_broadcast
+from tripleloom.operators.terms import atoms, count_apart, find_terms
 
 LINE_KEY = ["report_id", "chunk_pos", "line_pos"]
 RULE_COLS = ["report_id", "chunk_pos", "line_pos", "subject", "subject_class", "predicate", "object",
@@ -42,18 +43,12 @@ def detect_classes(texts: DataFrame, class_terms: DataFrame) -> DataFrame:
     """
     terms = (class_terms.select("class_name", fold(F.col("term")).alias("term"), "weight")
              .groupBy("class_name", "term").agg(F.max("weight").alias("weight")))
-    rules = terms.orderBy("class_name", "term").collect()
-    ft = texts.select("report_id", fold(F.col("text")).alias("_t"))
-    scores = []
-    for r in rules:
-        pat = r"(?<!\p{L})" + py_regex_quote(r["term"]) + r"(?!\p{L})"
-        hits = F.size(F.regexp_extract_all("_t", F.lit(pat), 0))
-        scores.append(F.struct(F.lit(r["class_name"]).alias("class_name"),
-                               (hits * F.lit(int(r["weight"]))).cast("bigint").alias("score")))
-    if not scores:
-        return texts.sparkSession.createDataFrame([], "report_id bigint, class_rank int, class_name string, score bigint")
-    per_term = ft.select("report_id", F.inline(F.array(*scores)))
-    per_class = per_term.groupBy("report_id", "class_name").agg(F.sum("score").cast("bigint").alias("score"))
+    by_term = terms.groupBy("term").agg(F.collect_list(F.struct("class_name", "weight")).alias("_classes"))
+    found = find_terms(texts.select("report_id", fold(F.col("text")).alias("_t")), "_t", by_term.select("term"))
+    hits = found.groupBy("report_id", "term", "n_atoms").agg(F.collect_list("at").alias("_at"))
+    hits = hits.select("report_id", "term", count_apart(F.col("_at"), F.col("n_atoms")).alias("_n"))
+    scores = hits.join(bounded_broadcast(by_term), "term").select("report_id", "_n", F.inline("_classes"))
+    per_class = scores.groupBy("report_id", "class_name").agg(F.sum(F.col("_n") * F.col("weight")).cast("bigint").alias("score"))
     hit = per_class.filter(F.col("score") > 0)
     w = Window.partitionBy("report_id").orderBy(F.col("score").desc(), F.col("class_name").asc())
     return hit.select("report_id", F.row_number().over(w).cast("int").alias("class_rank"), "class_name", "score")
@@ -121,20 +116,23 @@ def mention_candidates(lines: DataFrame, entity_aliases: DataFrame) -> DataFrame
     return by_alias.unionByName(by_name)
 
 
+def _apart(spans: str) -> Column:
+    """Of an array of spans, those that overlap none before them that is kept."""
+    def pick(acc: Column, c: Column) -> Column:
+        clash = F.exists(acc, lambda a: (a["start"] < c["end"]) & (c["start"] < a["end"]))
+        return F.when(clash, acc).otherwise(F.concat(acc, F.array(c)))
+
+    # The empty slice of the list is an empty array of the same element type.
+    return F.aggregate(spans, F.slice(spans, 1, 0), pick)
+
+
 def resolve_overlaps(candidates: DataFrame) -> DataFrame:
     """Keep non-overlapping spans per line: longest first, then leftmost."""
     item = F.struct((F.col("start") - F.col("end")).alias("_neg_len"), "start", "end", "surface", "entity_id",
                     "entity_class")
     g = candidates.groupBy(*LINE_KEY).agg(F.first("line").alias("line"),
                                           F.array_sort(F.collect_list(item)).alias("_c"))
-
-    def pick(acc: Column, c: Column) -> Column:
-        clash = F.exists(acc, lambda a: (a["start"] < c["end"]) & (c["start"] < a["end"]))
-        return F.when(clash, acc).otherwise(F.concat(acc, F.array(c)))
-
-    # The empty slice of the candidate list is an empty array of the same element type.
-    kept = F.aggregate("_c", F.slice("_c", 1, 0), pick)
-    e = g.select(*LINE_KEY, "line", F.explode(kept).alias("m"))
+    e = g.select(*LINE_KEY, "line", F.explode(_apart("_c")).alias("m"))
     return e.select(*LINE_KEY, "line", F.col("m.start").cast("int").alias("start"),
                     F.col("m.end").cast("int").alias("end"), F.col("m.surface").alias("surface"),
                     F.col("m.entity_id").alias("entity_id"), F.col("m.entity_class").alias("entity_class"))
@@ -173,33 +171,29 @@ def extract_relations(mentions: DataFrame, predicate_cues: DataFrame) -> DataFra
                     F.lit(None).cast("double").alias("value"))
 
 
-def _cue_pattern(predicate_cues: DataFrame, kind: str) -> str | None:
-    cues = sorted({r["cue"] for r in predicate_cues.filter(F.col("kind") == kind).select("cue").collect()},
-                  key=lambda s: (-len(s), s))
-    if not cues:
-        return None
-    return r"(?iu)(?<!\p{L})(?:" + "|".join(py_regex_quote(c) for c in cues) + r")(?!\p{L})"
-
-
 def cue_occurrences(lines: DataFrame, predicate_cues: DataFrame, kind: str) -> DataFrame:
-    """Occurrences of the cues of one kind in each line: ``cue_start, cue_end`` and the cue's rule columns.
+    """Every occurrence of the cues of one kind in each line: ``cue_start, cue_end`` and the cue's rule columns.
 
-    Matching is case-insensitive and bounded by non-letters; at one position
-    the longest cue wins.
+    Matching is case-insensitive and bounded by non-letters.  Occurrences may
+    contain or overlap each other.
     """
-    pat = _cue_pattern(predicate_cues, kind)
-    if pat is None:
-        return lines.select(*LINE_KEY, "line").limit(0).select(
-            *LINE_KEY, "line", F.lit(0).alias("cue_start"), F.lit(0).alias("cue_end"),
-            F.lit("").alias("predicate"), F.lit("").alias("target_class"), F.lit(0.0).alias("weight"))
-    # A line is cut at its matches; offsets are running sums over gaps and matches.
-    cut = F.arrays_zip(F.split("line", pat, -1).alias("gap"), F.regexp_extract_all("line", F.lit(pat), 0).alias("match"))
-    o = lines.filter(F.col("line").rlike(pat)).select(*LINE_KEY, "line", F.posexplode(cut).alias("_i", "o"))
-    w = Window.partitionBy(*LINE_KEY).orderBy("_i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    size = F.coalesce(F.char_length("o.match"), F.lit(0))
-    end = F.sum(F.char_length("o.gap") + size).over(w).cast("int")
-    o = o.select(*LINE_KEY, "line", (end - size).alias("cue_start"), end.alias("cue_end"), F.lower("o.match").alias("cue_key"))
-    return o.join(bounded_broadcast(_cues(predicate_cues, kind)), "cue_key").drop("cue_key")
+    cues = _cues(predicate_cues, kind).withColumnRenamed("cue_key", "term").distinct()
+    o = find_terms(lines.select(*LINE_KEY, "line"), "line", cues)
+
+    def length(n: Column) -> Column:
+        return F.char_length(F.array_join(F.slice(atoms(F.col("line")), F.lit(1), n), ""))
+
+    return o.select(*LINE_KEY, "line", length(F.col("at")).alias("cue_start"), length(F.col("at") + F.col("n_atoms")).alias("cue_end"),
+                    "predicate", "target_class", "weight")
+
+
+def longest_cues(occurrences: DataFrame) -> DataFrame:
+    """Of overlapping occurrences, the longest; of equally long ones, the leftmost."""
+    columns = ("cue_start", "cue_end", "predicate", "target_class", "weight")
+    span = F.struct((F.col("cue_start") - F.col("cue_end")).alias("_neg_len"), F.col("cue_start").alias("start"),
+                    F.col("cue_end").alias("end"), *columns)
+    g = occurrences.groupBy(*LINE_KEY).agg(F.first("line").alias("line"), F.array_sort(F.collect_list(span)).alias("_c"))
+    return g.select(*LINE_KEY, "line", F.explode(_apart("_c")).alias("_o")).select(*LINE_KEY, "line", *(f"_o.{c}" for c in columns))
 
 
 def _with_subject(occ: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -207,13 +201,16 @@ def _with_subject(occ: DataFrame, mentions: DataFrame) -> DataFrame:
     m = mentions.select(*LINE_KEY, F.col("end").alias("_mend"), F.col("entity_id").alias("subject"),
                         F.col("entity_class").alias("subject_class"))
     j = occ.join(m, LINE_KEY).filter(F.col("_mend") <= F.col("cue_start"))
-    # A cue occurrence is identified by its line and start offset.
-    w = Window.partitionBy(*LINE_KEY, "cue_start").orderBy(F.col("_mend").desc())
+    # An occurrence is known by its place and its cue's rule.
+    w = Window.partitionBy(*LINE_KEY, "cue_start", "cue_end", "predicate", "target_class", "weight").orderBy(F.col("_mend").desc())
     return j.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "_mend")
 
 
 def extract_literals(lines: DataFrame, mentions: DataFrame, predicate_cues: DataFrame) -> DataFrame:
-    """Attribute triples: the token after a literal cue becomes a typed string object."""
+    """Attribute triples: the token after a literal cue becomes a typed string object.
+
+    Cues inside or across other cues each give their own triple.
+    """
     occ = cue_occurrences(lines, predicate_cues, "literal")
     rest = F.substring("line", F.col("cue_end") + 1, 1 << 30)
     token = F.regexp_replace(F.regexp_extract(rest, r"(?U)^\s*(\S+)", 1), r"\.$", "")
@@ -236,7 +233,7 @@ def extract_measurements(lines: DataFrame, mentions: DataFrame, predicate_cues:
     the number and is itself followed by white space, '.' or the line end;
     otherwise the next non-blank run without one trailing '.'.
     """
-    occ = cue_occurrences(lines, predicate_cues, "measurement")
+    occ = longest_cues(cue_occurrences(lines, predicate_cues, "measurement"))
     rest = F.substring("line", F.col("cue_end") + 1, 1 << 30)
     num_re = r"(?U)^\s*(" + NUMBER + ")"
     occ = occ.withColumn("_rest", rest).withColumn("object", F.regexp_extract("_rest", num_re, 1))

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripleloom.operators import calls as C
 from tripleloom.operators import deliveries as DL
+from tripleloom.operators import formulations as FO
 from tripleloom.operators import graph as G
+from tripleloom.operators import history as H
 from tripleloom.operators import quality as Q
 from tripleloom.operators import reports as RP
 from tripleloom.operators import rules as R
@@ -28,6 +30,7 @@ from tripleloom.sources.sinks import write_table, write_extraction_events
 from tripleloom.plans import arrivals as A
 from tripleloom.plans import backlog as B
 from tripleloom.plans import extraction as X
+from tripleloom.plans import refresh as RF
 from tripleloom.plans import reprocess as RE
 from tripleloom.sources.tables import Tables
 
@@ -337,6 +340,42 @@ def extraction_backlog(spark: SparkSession, base: str) -> DataFrame:
     return B.extraction_backlog(Tables(spark, base).reports, _run(spark, base))
 
 
+def refresh_extraction_results(spark: SparkSession, base: str) -> DataFrame:
+    """The results table after its backlog was extracted with the rule tables."""
+    t = Tables(spark, base)
+
+    def extract(reports: DataFrame) -> DataFrame:
+        return X.batch_extract_native(reports, t.class_terms, t.entity_aliases, t.predicate_cues, t.unit_aliases, None, None,
+                                      fresh_path(spark, "refreshed"))
+
+    return RF.refresh_results(t.reports, _run(spark, base), extract, fresh_path(spark, "results-table"))
+
+
+# --- what reports say --------------------------------------------------------
+
+def fact_history(spark: SparkSession, base: str) -> DataFrame:
+    """When each document began and ceased to state a fact, over all its stored versions."""
+    run = _native(spark, base)
+    return H.fact_history(Tables(spark, base).reports, run.texts.select("report_id"), run.scored)
+
+
+def formulation_results(spark: SparkSession, base: str) -> DataFrame:
+    """Each lap shear test of the current reports with its results and the syntheses described there."""
+    run, current = _native(spark, base), G.current_reports(Tables(spark, base).reports)
+    return FO.formulation_results(run.relations.join(current, "report_id", "left_semi"), run.normalized.join(current, "report_id", "left_semi"))
+
+
+def class_source_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Agreement of the model's and the rule tables' classes with the reviewers', on the same reports."""
+    from tripleloom.operators import classifier as CL
+    t = Tables(spark, base)
+    reviewed, labels = CL.reviewed_labels(t.reviewed_outlines)
+    outlines, texts = _run(spark, base).outlines, _written_texts(spark, base)
+    measured = write_table(reviewed.join(outlines, "report_id", "left_semi").join(texts, "report_id", "left_semi"), fresh_path(spark, "measured"))
+    sources = {"model": CL.outline_labels(outlines), "rules": R.detect_classes(texts.join(measured, "report_id", "left_semi"), t.class_terms)}
+    return CL.class_source_quality(labels, sources, measured)
+
+
 # --- knowledge graph ---------------------------------------------------------
 
 def build_knowledge_graph(spark: SparkSession, base: str) -> DataFrame:

@@ -149,3 +149,21 @@ def detect_reviewed_classes(texts: DataFrame, reviewed_outlines: DataFrame, path
     part = store_model(train_class_detector(texts, labels.filter(~held_out), labelled.filter(~held_out)), f"{path}/without-held-out")
     return judged(whole, texts.join(labelled, "report_id", "left_anti"), False).union(
         judged(part, texts.join(labelled.filter(held_out), "report_id", "left_semi"), True))
+
+
+def class_source_quality(reviewed: DataFrame, sources: dict[str, DataFrame], reports: DataFrame) -> DataFrame:
+    """How well each source's classes agree with the reviewers': one row per source and class.
+
+    ``reviewed`` and each of ``sources`` hold ``report_id`` and ``class_name``; only reports in ``reports`` count.
+    ``agreed``, ``extra`` and ``missed`` count those to which both, only the source or only the reviewer gives
+    the class.  ``precision`` and ``recall`` are null where nothing is to be divided by.
+    """
+    given = reviewed.select("report_id", "class_name", F.explode(F.array(*map(F.lit, sources))).alias("source"), F.lit(1).alias("_r"), F.lit(0).alias("_s"))
+    for name, classes in sources.items():
+        given = given.unionByName(classes.select("report_id", "class_name", F.lit(name).alias("source"), F.lit(0).alias("_r"), F.lit(1).alias("_s")))
+    per_report = given.join(reports.select("report_id").distinct(), "report_id", "left_semi").groupBy("report_id", "source", "class_name").agg(
+        F.max("_r").alias("_r"), F.max("_s").alias("_s"))
+    counts = per_report.groupBy("source", "class_name").agg(
+        F.sum(F.col("_r") * F.col("_s")).alias("agreed"), F.sum(1 - F.col("_r")).alias("extra"), F.sum(1 - F.col("_s")).alias("missed"))
+    return counts.select("*", F.try_divide("agreed", F.col("agreed") + F.col("extra")).alias("precision"),
+                         F.try_divide("agreed", F.col("agreed") + F.col("missed")).alias("recall"))

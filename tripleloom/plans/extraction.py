@@ -102,8 +102,8 @@ def _write_run(results: DataFrame, triples: DataFrame, errors: DataFrame, out_di
 
 
 def batch_extract_native(reports: DataFrame, class_terms: DataFrame, entity_aliases: DataFrame,
-                         predicate_cues: DataFrame, unit_aliases: DataFrame, ontology_rows: DataFrame,
-                         schema_answers: DataFrame, out_dir: str) -> DataFrame:
+                         predicate_cues: DataFrame, unit_aliases: DataFrame, ontology_rows: DataFrame | None,
+                         schema_answers: DataFrame | None, out_dir: str) -> DataFrame:
     """Run the rule-table extraction and write ``outlines``, ``triples``, ``errors`` and ``results`` below ``out_dir``.
 
     Every report gets a result.  One without text that the rules can read (a

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.llm.license_rules import RULES, Rule
 from tripleloom.llm.licenses import scan_licenses
-from tripleloom.llm.packing import pack_documents
+from tripleloom.llm.packing import best_fit, evolve, pack_documents
 from tripleloom.llm.personal import KINDS, accepted_spans, find_personal_data, learn_span_weights, mask_personal_data, passes_luhn, strict_spans
 from tripleloom.llm.quality import judge_quality, keep_clean, longest_repeats
 from tripleloom.llm.simhash import _joined, keep_one_of_each, near_duplicates
@@ -210,3 +211,19 @@ def test_packing_holds_every_piece_once(spark, monkeypatch, lots):
             room[fitting] -= n
     assert len(places) <= len(room) + len(rows) // lots
     assert pack_documents(documents(spark, ["a"]).limit(0), vocabulary(None, "word_bpe_49k.json"), 100, 1).count() == 0
+
+
+def test_search_beats_best_fit_of_falling_lengths():
+    rng = np.random.default_rng(1)
+    lengths = np.concatenate([rng.integers(1366, 2048, 1500), rng.integers(600, 1366, 1500)])
+    falling = best_fit(lengths, np.argsort(-lengths, kind="stable"), 4096, np.full(len(lengths), -1), np.empty(0, np.int64))
+    found = evolve(lengths, 4096, [], seed=2)
+    assert found.max() < falling.max() - 5 and np.bincount(found, lengths).max() <= 4096
+
+
+def test_many_mentions_take_time_in_proportion():
+    # Made-up mentions: no address among them, but one at the end.
+    text = "thanks @ann and @bob, " * 200_000 + "ann@x.example"
+    start = time.time()
+    assert list(strict_spans(text)) == [(0, len(text) - 13, len(text))]
+    assert time.time() - start < 10

@@ -1,6 +1,12 @@
 """The corpus pipeline on a small corpus."""
 
+import uuid
+from array import array
+
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from tripleloom.llm.tokens import vocabulary
 from tripleloom.session import fresh_path
 
 
@@ -21,4 +27,19 @@ def test_stages_keep_columns_and_take_effect(spark):
     assert set(kept) in ({0, 1, 2, 3, 4, 6}, {0, 1, 2, 3, 4, 5, 6})
     assert kept[6].text.startswith("mail <email> ") and kept[6].n_chars == len(kept[6].text) and kept[1].text == clean[1]
     packed = corpus_pipeline.run(spark, folder)
-    assert {r.doc_id for r in packed.select("doc_id").collect()} == set(kept)
+    library = Tokenizer.from_file(vocabulary(None, "word_bpe_49k.json"))
+    ids = {i: b"" for i in kept}
+    for r in sorted(packed.collect(), key=lambda r: r.start):
+        ids[r.doc_id] += r.ids
+    assert {i: array("I", b).tolist() for i, b in ids.items()} == {
+        i: library.encode(r.text, add_special_tokens=False).ids + [1] for i, r in kept.items()}
+
+
+def test_runs_leave_only_their_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "fresh_path", lambda _, name: f"file:{tmp_path}/{name}-{uuid.uuid4()}")
+    monkeypatch.setattr("tripleloom.llm.tables.fresh_path", lambda _, name: f"file:{tmp_path}/{name}-{uuid.uuid4()}")
+    docs = spark.createDataFrame([(1, "some words", "en", "x", 10)], "doc_id long, text string, lang string, source string, n_chars long")
+    for n, rows in ((1, docs), (2, docs.limit(0))):
+        folder = fresh_path(spark, "test-corpus")
+        rows.write.parquet(f"{folder}/documents.parquet")
+        assert corpus_pipeline.run(spark, folder).count() == rows.count() and len(list(tmp_path.iterdir())) == n

@@ -1,5 +1,6 @@
 """Token ids, their files and their counts against the tokenizers and sentencepiece libraries."""
 
+import os
 import random
 import zlib
 from array import array
@@ -9,11 +10,11 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tripleloom.llm.counts import count_tokens
+from tripleloom.llm.counts import count_tokens, tokenizer_version
 from tripleloom.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
 from tripleloom.llm.token_files import compress_ids, expand_ids, read_token_files, write_token_files
 from tripleloom.llm.tokens import WordCachedTokenizer, vocabulary
-from tripleloom.session import fresh_path
+from tripleloom.session import fresh_path, local_path
 
 #: Parts that texts are made up from: words, every kind of white space, special strings, other scripts.
 PARTS = ["a", "B", "é", "é", "Σ", "ΑΣ", " ", "  ", "   ", "\n", "\n\n", "\t", "\r\n", "\xa0", "　", "\x1c", "\x1f", "'s", "'LL",
@@ -113,6 +114,8 @@ def test_counts_come_from_the_cache_the_second_time(spark, rows):
     with open(path, "rb") as f:
         library = WordCachedTokenizer(f.read()).library
     expected = sorted((i or -1, len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t, _ in ROWS)
+    # A first run that stopped while it wrote left a folder without counts.
+    os.makedirs(local_path(f"{cache}/tokenizer={tokenizer_version(path)}/_temporary"))
     for _ in range(2):
         assert sorted((r.doc_id or -1, r.n_bytes, r.n_tokens) for r in count_tokens(rows, path, cache).collect()) == expected
         assert spark.read.parquet(cache).count() == len({t or "" for _, t, _ in ROWS})

@@ -44,16 +44,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     The normalised content that is looked up is the text itself, a null one as the empty text, since
     any other change could change the count.  Null or repeated ids and repeated rows each keep their
     row; further columns of ``docs`` are ignored.  The counts of new texts are appended below
-    ``cache_path``; a text that two runs append at once is read as one.
+    ``cache_path``; a text that two runs append at once is read as one, and a run that stopped while it
+    appended can be repeated.
     """
     spark = docs.sparkSession
     store = f"{cache_path.rstrip('/')}/tokenizer={tokenizer_version(tokenizer_path)}"
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     missing = texts.groupBy("digest").agg(F.first("text").alias("text"))
+    counted = spark.read.schema("digest binary, n_tokens long")
     if path_exists(spark, store):
-        missing = missing.join(spark.read.parquet(store).select("digest"), "digest", "left_anti")
+        missing = missing.join(counted.parquet(store).select("digest"), "digest", "left_anti")
     _encode(missing, tokenizer_path).write.mode("append").parquet(store)
-    counts = spark.read.parquet(store).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    counts = counted.parquet(store).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     sizes = texts.select(id_col, F.octet_length("text").cast("long").alias("n_bytes"), "digest")
     return sizes.join(counts, "digest").select(id_col, "n_bytes", "n_tokens")

@@ -3,8 +3,9 @@
 Documents are tokenised and cut only where they are longer than a sequence.  The pieces are then dealt
 into lots of bounded size, which are packed independently.  Each lot evolves on several islands: tasks
 with packings of their own.  A child takes whole well-filled sequences from one parent, drops the other
-parent's sequences that hold any of their pieces, and best-fits the pieces this displaces.  After each
-epoch every island's best packing migrates to the lot's other islands.  A lot is done when it needs no
+parent's sequences that hold any of their pieces, and best-fits the pieces this displaces.  In every other
+generation a packing's emptiest sequences and a few more are taken apart and packed anew instead.  A child
+replaces the worst packing if it is better and new.  After each epoch every island's best packing migrates to the lot's other islands.  A lot is done when it needs no
 more sequences than its tokens fill.
 
 The emptiest sequence of every lot is then taken apart and packed again with those of the other lots.
@@ -25,7 +26,7 @@ from tripleloom.llm.tokens import tokenizer_on_workers
 LOT = 20_000
 ISLANDS = 3
 EPOCHS = 3
-GENERATIONS = 8
+GENERATIONS = 60
 POPULATION = 4
 
 
@@ -59,6 +60,16 @@ def _renumbered(bins: np.ndarray) -> np.ndarray:
     return np.unique(bins, return_inverse=True)[1]
 
 
+def _refitted(lengths: np.ndarray, size: int, bins: np.ndarray, displaced: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """``bins`` with the ``displaced`` pieces fitted in anew, those of a small ``order`` first."""
+    child = bins.copy()
+    child[displaced] = -1
+    placed = child >= 0
+    child[placed] = _renumbered(child[placed])
+    room = size - np.bincount(child[placed], lengths[placed]).astype(np.int64)
+    return best_fit(lengths, displaced[np.argsort(order, kind="stable")], size, child, room)
+
+
 def _cross(lengths: np.ndarray, size: int, a: np.ndarray, b: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """A child of ``a`` that takes over well-filled sequences of ``b``."""
     fill = np.bincount(b, lengths)
@@ -67,12 +78,15 @@ def _cross(lengths: np.ndarray, size: int, a: np.ndarray, b: np.ndarray, rng: np
     broken = np.zeros(a.max() + 1, bool)
     broken[a[taken]] = True
     displaced = np.flatnonzero(broken[a] & ~taken)
-    child = np.where(taken, a.max() + 1 + b, a)
-    child[displaced] = -1
-    placed = child >= 0
-    child[placed] = _renumbered(child[placed])
-    room = size - np.bincount(child[placed], lengths[placed]).astype(np.int64)
-    return best_fit(lengths, displaced[np.argsort(-lengths[displaced], kind="stable")], size, child, room)
+    return _refitted(lengths, size, np.where(taken, a.max() + 1 + b, a), displaced, -lengths[displaced])
+
+
+def _mutated(lengths: np.ndarray, size: int, bins: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """``bins`` with its emptiest twentieth of sequences and as many others packed anew, in a shuffled order."""
+    fill = np.bincount(bins, lengths)
+    broken = (rng.random(len(fill)) < 0.05) | (fill <= np.partition(fill, len(fill) // 20)[len(fill) // 20])
+    displaced = np.flatnonzero(broken[bins])
+    return _refitted(lengths, size, bins, displaced, -lengths[displaced] * (1 + 0.3 * rng.random(len(displaced))))
 
 
 def _fitness(lengths: np.ndarray, bins: np.ndarray) -> tuple[int, float]:
@@ -92,13 +106,16 @@ def evolve(lengths: np.ndarray, size: int, packings: list[np.ndarray], seed: int
         packings.append(best_fit(lengths, order, size, np.full(len(lengths), -1), np.empty(0, np.int64)))
         if packings[-1].max() < least:
             return packings[-1]
-    for _ in range(GENERATIONS):
-        packings.sort(key=lambda bins: _fitness(lengths, bins))
-        if packings[0].max() < least:
+    scores = [_fitness(lengths, bins) for bins in packings]
+    for generation in range(GENERATIONS):
+        if min(scores)[0] <= least:
             break
-        a, b = rng.choice(POPULATION, 2, replace=False)
-        packings[-1] = _cross(lengths, size, packings[a], packings[b], rng)
-    return min(packings, key=lambda bins: _fitness(lengths, bins))
+        a, b = rng.choice(len(packings), 2, replace=False)
+        child = _cross(lengths, size, packings[a], packings[b], rng) if generation % 2 else _mutated(lengths, size, packings[a], rng)
+        score, worst = _fitness(lengths, child), scores.index(max(scores))
+        if score < scores[worst] and score not in scores:
+            packings[worst], scores[worst] = child, score
+    return packings[scores.index(min(scores))]
 
 
 def _pack_lots(pieces: DataFrame, size: int, level: int) -> DataFrame:

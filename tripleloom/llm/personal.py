@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 KINDS = ("email", "ip", "card", "phone")
 ACCEPTED = 0.9
 
-LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+").match
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}").finditer
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+").finditer
@@ -71,7 +71,9 @@ def strict_spans(text: str) -> Iterator[tuple[int, int, int]]:
     end, at = 0, text.find("@")
     while at >= 0:
         # The local part reaches back to its first character, but not into the address before.
-        start = end + len(text[end:at].rstrip(LOCAL_PART))
+        start = at
+        while start > end and text[start - 1] in LOCAL_PART:
+            start -= 1
         if start < at and (domain := _DOMAIN(text, at + 1)):
             end = domain.end()
             yield 0, start, end

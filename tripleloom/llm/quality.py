@@ -54,7 +54,7 @@ def longest_repeats(words: np.ndarray, docs: np.ndarray) -> np.ndarray:
     while True:
         first = np.concatenate(([True], ~same[:-1]))
         rank[suffixes] = np.maximum.accumulate(np.where(first, slot, 0)) + 1
-        levels.append((width, rank.copy()))
+        levels.append((width, rank.astype(np.int32)))
         tied = np.flatnonzero(same | ~first)
         if not len(tied):
             break
@@ -129,14 +129,14 @@ def quality_measures(text: Column) -> Column:
     return measure(text)
 
 
-def base_failed(q: Column) -> Column:
+def base_failed(q: Column, min_words: int = MIN_WORDS) -> Column:
     """Too short, or over half of the words in repeated windows."""
-    return (q["n_words"] < MIN_WORDS) | (q["n_repeat_words"] > MAX_REPEATED * q["n_words"])
+    return (q["n_words"] < min_words) | (q["n_repeat_words"] > MAX_REPEATED * q["n_words"])
 
 
-def is_clean(q: Column) -> Column:
+def is_clean(q: Column, min_words: int = MIN_WORDS) -> Column:
     """Neither failed by the base rule nor beyond the limits on repeated passages."""
-    return (~base_failed(q) & (q["n_passage_words"] <= MAX_PASSAGES * q["n_words"])
+    return (~base_failed(q, min_words) & (q["n_passage_words"] <= MAX_PASSAGES * q["n_words"])
             & (q["longest_repeat"] <= MAX_LONGEST * q["n_words"]))
 
 
@@ -145,6 +145,6 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return docs.select(F.col(id_col), quality_measures(F.col(text_col)).alias("quality"))
 
 
-def keep_clean(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text passes every rule, with all their columns."""
-    return docs.filter(is_clean(quality_measures(F.col(text_col))))
+def keep_clean(docs: DataFrame, text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """The rows of ``docs`` whose text passes every rule, with all their columns; a null text has no words."""
+    return docs.filter(is_clean(quality_measures(F.col(text_col)), min_words))

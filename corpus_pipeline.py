@@ -2,7 +2,7 @@
 
 ``STAGES`` run in order; each works on all documents that the one before kept.  A stage takes the session,
 the documents and the folder of the tables, and returns documents with the same columns, the last one the
-pieces of the packed sequences.
+pieces of the packed sequences with their token ids.
 """
 
 from __future__ import annotations
@@ -14,14 +14,18 @@ from tripleloom.llm.packing import pack_documents
 from tripleloom.llm.personal import mask_personal_data
 from tripleloom.llm.quality import keep_clean
 from tripleloom.llm.simhash import keep_one_of_each
-from tripleloom.llm.tables import stored
+from tripleloom.llm.tables import intermediate
 from tripleloom.llm.tokens import vocabulary
+from tripleloom.session import fresh_path, remove_path
 from tripleloom.sources.tables import read_table
 
+#: Documents without a word go.  Of the labelled documents under 50 words, most are good.
+MIN_WORDS = 1
+
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return keep_clean(docs)
+    """Documents that pass the quality rules, short ones included."""
+    return keep_clean(docs, min_words=MIN_WORDS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +40,8 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's place in the training sequences."""
-    return pack_documents(docs, vocabulary(None, "word_bpe_49k.json"), SEQUENCE_TOKENS, SEQUENCE_END_ID)
+    """Every document's place in the training sequences, with its ids (unsigned 32-bit, little-endian)."""
+    return pack_documents(docs, vocabulary(None, "word_bpe_49k.json"), SEQUENCE_TOKENS, SEQUENCE_END_ID, with_ids=True)
 
 
 STAGES = [
@@ -49,8 +53,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; each stage's result is stored before the next one reads it."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents of ``sf_dir``.
+
+    Each stage's result is stored before the next one reads it, and deleted when that is done, as is whatever
+    a stage stores on its way.  Only the last result stays.  Null texts count as empty.
+    """
+    docs, last = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "corpus")
+        path = fresh_path(spark, "corpus")
+        with intermediate(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        if last:
+            remove_path(spark, last)
+        docs, last = spark.read.schema(result.schema).parquet(path), path
     return docs

@@ -25,7 +25,7 @@ PASSAGE = 8
 MAX_PASSAGES = 0.45
 MAX_LONGEST = 0.25
 #: Words sorted at once, unless one document has more.
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 300_000
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_passage_words", "longest_repeat")
 

@@ -312,9 +312,13 @@ def publish_extraction_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def direct_request_extract(spark: SparkSession, base: str) -> DataFrame:
+    """One result per accepted request; only the answers of documents that requests name are read."""
     t = Tables(spark, base)
-    run = _run(spark, base)
-    return X.direct_request_extract(RQ.normalize_requests(t.extract_requests), t.reports, run.results)
+    requests = RQ.normalize_requests(t.extract_requests)
+    wanted = requests.filter("reject_reason is null").select("document_uri")
+    documents = A.current_documents(t.reports.join(wanted, "document_uri", "left_semi"))
+    run = recorded_model_run(t.model_responses.join(documents, "report_id", "left_semi"), documents)
+    return X.direct_request_extract(requests, documents, run.results)
 
 
 def extract_request_texts(spark: SparkSession, base: str) -> DataFrame:

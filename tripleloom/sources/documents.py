@@ -124,8 +124,8 @@ def read_text_files(spark: SparkSession, path: str, glob: str | None = None) ->
     """Read every file below ``path`` whole as one UTF-8 document.
 
     Returns ``path, text, n_chars, had_invalid``.  Invalid byte sequences are
-    dropped, line ends unified to LF, and a leading BOM kept; an empty file
-    gives an empty string.
+    dropped, line ends unified to LF, and a leading BOM kept.  Spark lists no
+    empty files, so these have no row.
     """
     reader = spark.read.format("binaryFile")
     if glob:

@@ -18,7 +18,7 @@ def test_files_are_read_whole(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     texts = {r.path.rpartition("/")[2]: (r.text, r.n_chars) for r in read_text_files(spark, f"file:{tmp_path}", "*.txt").collect()}
-    assert texts == {"a.txt": ("one\ntwo\nthree\n", 14), "c.txt": ("﻿é", 2)}
+    assert texts == {"a.txt": ("one\ntwo\nthree\n", 14), "b.txt": ("", 0), "c.txt": ("﻿é", 2)}
     pdfs = {r.path.rpartition("/")[2]: (bytes(r.content), r.mime_type, r.n_bytes, r.starts_pdf) for r in read_pdf_files(spark, f"file:{tmp_path}").collect()}
     assert pdfs == {"d.PDF": (files["d.PDF"], "application/pdf", 10, True), "e.pdf": (files["e.pdf"], "application/pdf", 5, False)}
 

@@ -20,6 +20,8 @@ branch, so valid rows never leave the JVM.
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
@@ -120,20 +122,34 @@ def inline_documents(reports: DataFrame) -> DataFrame:
     )
 
 
+def _empty_files(spark: SparkSession, path: str, glob: str | None) -> list[str]:
+    """The files below ``path`` without any bytes, which Spark's readers leave out of their listing."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store, found = root.getFileSystem(spark._jsc.hadoopConfiguration()), []
+    for start in store.globStatus(root) or []:
+        files = store.listFiles(start.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            if file.getLen() == 0 and not file.getPath().getName().startswith(("_", ".")) and fnmatchcase(file.getPath().getName(), glob or "*"):
+                found.append(file.getPath().toString())
+    return found
+
+
 def read_text_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Read every file below ``path`` whole as one UTF-8 document.
 
     Returns ``path, text, n_chars, had_invalid``.  Invalid byte sequences are
-    dropped, line ends unified to LF, and a leading BOM kept.  Spark lists no
-    empty files, so these have no row.
+    dropped, line ends unified to LF, and a leading BOM kept; an empty file
+    gives an empty string.
     """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path).select("path", "content")
-    out = _decode_bytes(files, "content", "text")
-    return out.select("path", "text", F.char_length("text").cast("bigint").alias("n_chars"),
-                      "had_invalid")
+    out = _decode_bytes(files, "content", "text").select(
+        "path", "text", F.char_length("text").cast("bigint").alias("n_chars"), "had_invalid")
+    empty = [(found, "", 0, False) for found in _empty_files(spark, path, glob)]
+    return out.union(spark.createDataFrame(empty, out.schema)) if empty else out
 
 
 # Case-insensitive ``.pdf`` suffix as a file-name glob; 255044462D is the hex of ``%PDF-``.

@@ -15,6 +15,7 @@ from tripleloom.operators import formulations as FO
 from tripleloom.operators import graph as G
 from tripleloom.operators import history as H
 from tripleloom.operators import quality as Q
+from tripleloom.operators import rdf
 from tripleloom.operators import reports as RP
 from tripleloom.operators import rules as R
 from tripleloom.operators import schema as S
@@ -394,6 +395,13 @@ def conflicting_measurements(spark: SparkSession, base: str) -> DataFrame:
     return G.conflicting_measurements(build_knowledge_graph(spark, base), Tables(spark, base).unit_aliases)
 
 
+def export_rdf_graph(spark: SparkSession, base: str) -> DataFrame:
+    """The knowledge graph written as N-Triples files, with the lines of every fact."""
+    statements = rdf.fact_statements(build_knowledge_graph(spark, base))
+    rdf.write_ntriples(statements, fresh_path(spark, "knowledge-graph-rdf"))
+    return statements
+
+
 # --- model requests ----------------------------------------------------------
 
 def build_model_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.llm.counts import count_tokens, tokenizer_version
 from tripleloom.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
-from tripleloom.llm.token_files import compress_ids, expand_ids, read_token_files, write_token_files
+from tripleloom.llm.token_files import MIN_PAIRS, compress_ids, expand_ids, read_documents, read_token_files, write_token_files
 from tripleloom.llm.tokens import WordCachedTokenizer, vocabulary
 from tripleloom.session import fresh_path, local_path
 
@@ -104,9 +104,23 @@ def test_token_files_of_odd_rows(spark, rows):
     assert [r.doc_id for r in found] == [None, 1, 2, 3, 3, 4, 5, 9]
     assert [r.start for r in found] == np.cumsum([0] + [r.n_tokens for r in found])[:-1].tolist()
     assert all(r.ids_crc32 == zlib.crc32(array("I", r.ids).tobytes()) and len(r.ids) == r.n_tokens for r in found)
+    wanted = spark.createDataFrame([(3, 0), (2, 0), (2, 1), (9, 0), (77, 0), (None, 0)], "doc_id long, ids int")
+    assert sorted((r.doc_id, r.ids) for r in read_documents(spark, out, wanted).collect()) == sorted(
+        (i, ids) for i, ids in expected if i in (2, 3, 9))
     empty = fresh_path(spark, "test-token-files")
     write_token_files(rows.limit(0), path, empty, end_id=2)
     assert read_token_files(spark, empty).count() == 0
+    assert read_documents(spark, empty, wanted).count() == 0
+
+
+def test_compression_goes_on_until_no_pair_is_frequent():
+    # Many different pairs, each just frequent enough: no round shortens the sequence by much.
+    rng = np.random.default_rng(3)
+    ids = np.concatenate([rng.integers(0, 30_000, 400_000), np.tile(np.arange(40), 30)]).astype("<u4")
+    rules, sizes, symbols = compress_ids(ids, 40_000)
+    pairs, counts = np.unique(symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:], return_counts=True)
+    assert len(rules) >= 39 and counts.max() < 2 * MIN_PAIRS
+    assert np.array_equal(expand_ids(rules, sizes, symbols, 40_000, 40_000), ids)
 
 
 def test_counts_come_from_the_cache_the_second_time(spark, rows):

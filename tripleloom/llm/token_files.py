@@ -25,8 +25,6 @@ from tripleloom.llm.tokens import tokenizer_on_workers
 BLOCK_IDS = 2_000_000
 #: A pair must occur so often in a block to become a rule.
 MIN_PAIRS = 12
-#: Rounds end when one shortens the sequence by less than this share.
-MIN_GAIN = 0.015
 HASH_BITS = 18
 
 BLOCK_SCHEMA = ("shard long, block long, n_ids long, marker long, end_id long, width int, rules binary, "
@@ -54,7 +52,8 @@ def compress_ids(symbols: np.ndarray, marker: int) -> tuple[np.ndarray, np.ndarr
     """Replace frequent pairs by new symbols above ``marker``.
 
     Returns the rules (pairs of symbols), how many ids each rule's symbol stands for, and the
-    remaining sequence.  New symbols stay within 16 bits where ``marker`` does.
+    remaining sequence, in which no pair is frequent.  New symbols stay within 16 bits where ``marker`` does;
+    should they run out, frequent pairs remain.
     """
     symbols = symbols.astype(np.uint32)
     most = (1 << 16 if marker < 1 << 16 else 1 << 32) - marker - 1
@@ -74,9 +73,7 @@ def compress_ids(symbols: np.ndarray, marker: int) -> tuple[np.ndarray, np.ndarr
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         rules, sizes = np.concatenate([rules, new]), np.concatenate([sizes, known[new].sum(axis=1)])
-        before, symbols = len(symbols), symbols[keep]
-        if before - len(symbols) < MIN_GAIN * before:
-            break
+        symbols = symbols[keep]
     return rules, sizes, symbols
 
 
@@ -141,6 +138,41 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, out_path: str, end_i
     ordered.mapInArrow(write, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(out_path)
 
 
+def _block_parts(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rules, their expansion lengths and the compressed sequence of a stored block."""
+    kind = f"<u{row['width']}"
+    return (np.frombuffer(row["rules"], kind).reshape(-1, 2), np.frombuffer(row["expansions"], "<u4").astype(np.int64),
+            np.frombuffer(row["symbols"], kind))
+
+
+def read_documents(spark: SparkSession, path: str, wanted: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``(doc_id, ids)`` of the documents whose ids ``wanted`` holds; only their own symbols are expanded.
+
+    Ids that the files lack give no row, nor do null ids; an id written more than once gives all its rows.
+    Further columns of ``wanted`` are ignored.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for r in b.to_pylist():
+                rules, sizes, symbols = _block_parts(r)
+                ends = np.flatnonzero(symbols == r["marker"]) + 1
+                places = np.sort(r["places"])
+                starts = np.concatenate([[0], ends])[places]
+                own = np.concatenate([symbols[i:j] for i, j in zip(starts, ends[places])])
+                ids = expand_ids(rules, sizes, own, r["marker"], r["end_id"]).astype(np.int64)
+                cut = np.split(ids, np.cumsum(np.array(r["lengths"])[places])[:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r["doc_ids"][k] for k in places], pa.int64()), pa.array(cut, pa.list_(pa.int64()))], ["doc_id", "ids"])
+
+    blocks = spark.read.parquet(path)
+    places = blocks.select("shard", "block", F.posexplode("doc_ids").alias("place", "id")).join(
+        wanted.select(F.col(id_col).cast("long").alias("id")), "id", "left_semi")
+    # A block holds a bounded number of ids, so the list of its wanted places is bounded too.
+    return blocks.join(places.groupBy("shard", "block").agg(F.collect_list("place").alias("places")), ["shard", "block"]).select(
+        "width", "rules", "expansions", "symbols", "marker", "end_id", "lengths", "doc_ids", "places").mapInArrow(
+        read, "doc_id long, ids array<long>")
+
+
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:
     """Documents of token files: ``(doc_id, start, n_tokens, ids_crc32)`` and ``ids`` if asked for.
 
@@ -154,10 +186,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for r in b.to_pylist():
-                kind = f"<u{r['width']}"
-                ids = expand_ids(np.frombuffer(r["rules"], kind).reshape(-1, 2),
-                                 np.frombuffer(r["expansions"], "<u4").astype(np.int64),
-                                 np.frombuffer(r["symbols"], kind), r["marker"], r["end_id"]).astype("<u4")
+                ids = expand_ids(*_block_parts(r), r["marker"], r["end_id"]).astype("<u4")
                 ends = np.cumsum(r["lengths"])
                 starts = ends - r["lengths"]
                 cut = [ids[i:j] for i, j in zip(starts.tolist(), ends.tolist())]

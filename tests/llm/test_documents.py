@@ -122,6 +122,17 @@ def test_phrases_and_rules(spark):
     assert r[12].labels == r[13].labels == "copyright,proprietary"
 
 
+def test_key_sentences_may_lie_far_apart(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted. "
+    end, advert, filler = "without specific prior written permission. ", "All advertising materials mentioning features. ", "word \u2028 " * 200_000
+    texts = [bsd + filler + end, bsd + filler + advert + filler + end, bsd + filler, bsd + "MIT License " + end + bsd, end + bsd,
+             bsd * 20_000, bsd + advert * 3 + end, bsd + end, bsd + advert + bsd + end]
+    labels = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts)).collect()}
+    assert [labels[i + 1] for i in range(len(texts))] == [
+        "bsd-3-clause", "bsd-4-clause", "bsd-2-clause", "bsd-2-clause,bsd-3-clause,mit", "bsd-2-clause", "bsd-2-clause", "bsd-4-clause",
+        "bsd-3-clause", "bsd-3-clause,bsd-4-clause"]
+
+
 def test_only_matches_inside_an_earlier_one_are_dropped(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choices("abc", k=rng.randint(0, 12))) for _ in range(400)]

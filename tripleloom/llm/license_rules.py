@@ -14,35 +14,47 @@ class Rule(NamedTuple):
     stem: str  # part of every match; a text without any stem is not searched
     keyword: str  # part of every match; a text without it skips this rule
     label: str
-    pattern: str
+    pattern: str  # with groups: a match and a gap by turns, all groups side by side; without: the whole is the match
     confidence: float
 
 
+def _then(*sentences: str) -> str:
+    """Sentences that follow each other, however far apart; sentences and gaps are groups by turns.
+
+    A gap does not run over the sentence before it again, so repeated first sentences cost no repeated searches.
+    """
+    return f"({sentences[0]})" + "".join(
+        f"((?:(?! {before} )[^|])*? )({after})" for before, after in zip(sentences, sentences[1:]))
+
+
+#: What BSD licences begin with.
+REDISTRIBUTION = "redistribution and use in source and binary forms with or without modification"
+
 #: Sentences that only one licence has: stem, which is the keyword too, label and pattern.
 SENTENCES = [
-    ("permission", "x11", r"permission is hereby granted free of charge .{0,1200}except as contained in this notice the name of"),
+    ("permission", "x11", _then("permission is hereby granted free of charge to any person obtaining a copy of this software",
+                                "except as contained in this notice the name of")),
     ("permission", "mit", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("permission", "isc", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
     ("permission", "hpnd", r"permission to use copy modify and distribute this software and its documentation"),
     ("permission", "bsl-1.0", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
     ("permission", "ofl-1.1", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
-    ("permission", "bsd-4-clause", r"redistribution and use in source and binary forms .{0,900}all advertising materials mentioning "
-                                   r".{0,900}specific prior written permission"),
-    ("permission", "bsd-3-clause", r"redistribution and use in source and binary forms .{0,900}neither the name .{0,300}"
-                                   r"specific prior written permission"),
-    ("redistribution", "bsd-2-clause", r"redistribution and use in source and binary forms with or without modification"),
+    ("permission", "bsd-4-clause", _then(REDISTRIBUTION, "all advertising materials mentioning", "specific prior written permission")),
+    ("permission", "bsd-3-clause", _then(REDISTRIBUTION, "specific prior written permission")),
+    ("redistribution", "bsd-2-clause", REDISTRIBUTION),
     ("redistribut", "gpl", r"this program is free software you can redistribute it and or modify it"),
     ("redistribut", "lgpl", r"this library is free software you can redistribute it and or modify it"),
-    ("redistribut", "zlib", r"permission is granted to anyone to use this software for any purpose .{0,60}alter it and redistribute it freely"),
+    ("redistribut", "zlib", _then("permission is granted to anyone to use this software for any purpose",
+                                  "alter it and redistribute it freely")),
     ("public domain", "unlicense", r"this is free and unencumbered software released into the public domain"),
     ("public domain", "public-domain", r"(?:dedicated|released|placed|placed in|is in|are in)(?: in| into| to)? the public domain"),
     ("public domain", "cc0-1.0", r"cc0 1 0 universal public domain dedication"),
     ("licen", "beerware", r"the beer ware licen[cs]e"),
-    ("licen", "commons-clause", r"the software is provided to you .{0,80}subject to the following condition .{0,80}licen[cs]e"),
-    ("licen", "json", r"licen[cs]e .{0,900}the software shall be used for good not evil"),
+    ("licen", "commons-clause", _then("the software is provided to you", "subject to the following condition", "licen[cs]e")),
+    ("used for good", "json", r"the software shall be used for good not evil"),
     ("reproduc", "all-rights-reserved", r"no part of this (?:publication|book|work|document|site) may be reproduced"),
     ("proprietary", "proprietary", r"(?:confidential and proprietary|proprietary and confidential)"),
-    ("copyright", "proprietary", r"unauthori[sz]ed (?:copying|use|distribution) .{0,120}copyright"),
+    ("copyright", "proprietary", _then("unauthori[sz]ed (?:copying|use|distribution)", "copyright")),
 ]
 
 #: Licences by name: label, keyword, name, versions if any, newest first.

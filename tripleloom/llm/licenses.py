@@ -3,13 +3,15 @@
 A text is reduced to lower-case words.  Few texts contain any of the rules' stems; only those are
 searched, and of the rules only those whose keyword occurs.  Rules run in order of priority.  A match
 that lies inside one of an earlier rule is not reported: ``apache license version 2 0`` gives one label,
-not a second one for the bare name.  Matches that only overlap are both reported.
+not a second one for the bare name.  Matches that only overlap are both reported.  Where a rule asks for several
+sentences in order, they may lie any distance apart, and what stands between them stays free for other rules.
 
 Everything is column expressions: no shuffle, and each row is judged on its own.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -61,12 +63,16 @@ def _any_outside(spans: Column) -> Column:
 
 def _detect(words: Column, rules: list[Rule]) -> Column:
     """``(labels, score)`` of the rules that match; ``score`` is the confidence of the surest."""
+    def marked(rule: Rule) -> str:
+        groups = re.compile(rule.pattern).groups
+        return f"|{'|'.join(f'${i}' for i in range(1, groups + 1)) or '$0'}|"
+
     table = F.array(*(F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.label).alias("label"),
                                F.lit(f"(?<= )(?:{r.pattern})(?= )").alias("pattern"),
-                               F.lit(r.confidence).alias("confidence")) for r in rules))
+                               F.lit(marked(r)).alias("marked"), F.lit(r.confidence).alias("confidence")) for r in rules))
 
     def sizes(rule: Column) -> Column:
-        parts = F.split(F.regexp_replace(words, rule["pattern"], F.lit("|$0|")), r"\|")
+        parts = F.split(F.regexp_replace(words, rule["pattern"], rule["marked"]), r"\|")
         return F.struct(rule["label"].alias("label"), rule["confidence"].alias("confidence"),
                         F.transform(parts, F.octet_length).alias("sizes"))
 

@@ -1,8 +1,10 @@
 """Near-duplicate pairs against exact Jaccard similarity computed in plain Python."""
 
+import random
 from collections import defaultdict
 
 from tripleloom import jobs
+from tripleloom.operators.reports import near_duplicate_pairs
 from tripleloom.sources.documents import readable_texts
 from tripleloom.sources.tables import read_table
 
@@ -47,6 +49,25 @@ def test_short_and_blank_texts_are_left_out(spark):
     long = "alpha beta gamma delta epsilon zeta eta theta"
     df = spark.createDataFrame([(1, long), (2, long.upper()), (3, "one two three"), (4, "   ")],
                                "report_id bigint, text string")
-    from tripleloom.operators.reports import near_duplicate_pairs
     got = [(r.report_a, r.report_b, r.jaccard) for r in near_duplicate_pairs(df).collect()]
     assert got == [(1, 2, 1.0)]
+
+
+def test_every_similar_pair_is_found_at_any_threshold(spark):
+    # Made-up texts: edited copies of a few long ones, which share frequent passages too.
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(60)]
+    texts = []
+    for _ in range(40):
+        base = passage + [rng.choice("abcdefgh") + str(rng.randrange(40)) for _ in range(rng.randint(0, 300))]
+        for edits in (0, 0, 1, 2, 4, 9):
+            copy = list(base)
+            for _ in range(edits):
+                copy[rng.randrange(len(copy))] = rng.choice(passage)
+            texts.append((len(texts), " ".join(copy)))
+    truth = exact_pairs(texts)
+    df = spark.createDataFrame([*texts, (999, None)], "report_id bigint, text string")
+    for threshold in (0.9, 0.7):
+        got = {(r.report_a, r.report_b): r.jaccard for r in near_duplicate_pairs(df, threshold).collect()}
+        assert got == {p: j for p, j in truth.items() if j >= threshold} and len(got) > 100
+    assert near_duplicate_pairs(df.limit(0)).count() == 0

@@ -3,14 +3,18 @@
 import math
 from collections import Counter
 
+import pytest
 import regex
 
+from tripleloom.operators import sections as sections_module
 from tripleloom.operators.sections import describe_chunks, segment_sections
 from tripleloom.plans.native import partitioned_texts
 from tripleloom.sources.tables import read_table
 
 
-def test_top_terms_match_plain_tf_idf(spark, sf001):
+@pytest.mark.parametrize("frequent", [sections_module.FREQUENT_TERMS, 20])
+def test_top_terms_match_plain_tf_idf(spark, sf001, monkeypatch, frequent):
+    monkeypatch.setattr(sections_module, "FREQUENT_TERMS", frequent)
     sections = segment_sections(partitioned_texts(read_table(spark, sf001, "reports")))
     secs = sections.collect()
     tfs = {(s.report_id, s.chunk_pos): Counter(regex.findall(r"\p{L}{2,}", s.text.lower())) for s in secs}

@@ -2,7 +2,7 @@
 
 import re
 
-from tripleloom.operators.sections import segment_sections
+from tripleloom.operators.sections import segment_sections, select_chunk_pages
 from tripleloom.plans.native import partitioned_texts
 from tripleloom.sources.tables import read_table
 
@@ -57,3 +57,14 @@ def test_made_up_layout(spark):
     rows = [(r.heading, r.page_range, r.text) for r in segment_sections(df).orderBy("chunk_pos").collect()]
     assert rows == [("", "1-1", "Preamble line"), ("Methods", "1-2", "mixed\nstill methods"),
                     ("Results", "2-2", "strong\n")]
+
+
+def test_page_ranges(spark):
+    texts = spark.createDataFrame([(1, "a\fb\f\fd"), (2, None), (3, "")], "report_id long, text string")
+    wanted = {"1-2": "a\nb", " 2 ": "b", "0-1": "a", "3-9": "\nd", "5": "", "3-2": "", "0": "", "all": "a\nb\n\nd", None: "a\nb\n\nd",
+              "2-" + "9" * 60: "b\n\nd", "9" * 60: ""}
+    chunks = [(1, i, span) for i, span in enumerate(wanted)] + [(2, 0, "1"), (3, 0, "1"), (4, 0, "all")]
+    got = select_chunk_pages(spark.createDataFrame(chunks, "report_id long, chunk_pos int, page_range string"), texts).collect()
+    assert {r.page_range: r.text for r in got if r.report_id == 1} == wanted
+    assert sorted((r.report_id, r.n_pages, r.text) for r in got if r.report_id > 1 and r.text is not None) == [(3, 1, "")]
+    assert {(r.report_id, r.n_pages) for r in got if r.text is None} == {(2, 0), (4, 0)}

@@ -18,6 +18,10 @@ HEADING_CUT = r"(?<=[\n\f])(?=#)"
 # Page range 'a' or 'a-b' with decimal page numbers; white space around it is ignored.
 PAGE_RANGE = r"^\s*([0-9]+)\s*(?:-\s*([0-9]+)\s*)?$"
 
+# Terms whose document frequencies are broadcast: how many at most, and how long each may be.
+FREQUENT_TERMS = 10_000
+FREQUENT_TERM_LENGTH = 100
+
 
 def _ff_count(c: Column) -> Column:
     return F.char_length(c) - F.char_length(F.replace(c, F.lit("\f"), F.lit("")))
@@ -79,17 +83,24 @@ def select_chunk_pages(chunks: DataFrame, texts: DataFrame) -> DataFrame:
     ``texts`` holds ``report_id, text``; pages are the text split on form
     feed, numbered from 1.  ``a-b`` or ``a`` selects pages a to b; any other
     range selects every page.  Pages outside the document are skipped.
+
+    A report is split once, before its chunks join it; each chunk then copies
+    only the pages it selects.
     """
     c = chunks.select("report_id", "chunk_pos", "page_range")
-    j = c.join(texts.select("report_id", "text"), "report_id", "left")
-    lo = F.regexp_extract("page_range", PAGE_RANGE, 1)
-    hi = F.regexp_extract("page_range", PAGE_RANGE, 2)
-    numeric = F.coalesce(F.col("page_range").rlike(PAGE_RANGE), F.lit(False))
-    lo_n = lo.try_cast("decimal(38,0)")
-    hi_n = F.when(hi == "", lo_n).otherwise(hi.try_cast("decimal(38,0)"))
-    pages = F.split("text", "\f", -1)
-    chosen = F.when(numeric, F.filter(pages, lambda p, i: ((i + 1) >= lo_n) & ((i + 1) <= hi_n))).otherwise(pages)
-    j = j.withColumn("_sel", F.when(F.col("text").isNotNull(), chosen))
+    pages = texts.select("report_id", F.split("text", "\f", -1).alias("_pages"))
+    j = c.join(pages, "report_id", "left")
+    last = F.size("_pages")
+    first_digits, last_digits = (F.regexp_extract("page_range", PAGE_RANGE, group) for group in (1, 2))
+
+    def page(digits: Column) -> Column:
+        """The page number, at most one past the document's last page, however many digits it has."""
+        return F.coalesce(F.least(digits.try_cast("decimal(38,0)"), last + 1), last + 1).cast("int")
+
+    lo = F.greatest(page(first_digits), F.lit(1))
+    hi = F.least(page(F.when(last_digits == "", first_digits).otherwise(last_digits)), last)
+    chosen = F.when(F.col("page_range").rlike(PAGE_RANGE), F.slice("_pages", lo, F.greatest(hi - lo + 1, F.lit(0))))
+    j = j.withColumn("_sel", F.when(F.col("_pages").isNotNull(), chosen.otherwise(F.col("_pages"))))
     return j.select("report_id", "chunk_pos", "page_range",
                     F.coalesce(F.size("_sel"), F.lit(0)).cast("int").alias("n_pages"),
                     F.array_join("_sel", "\n").alias("text"))
@@ -101,7 +112,9 @@ def describe_chunks(sections: DataFrame, n_terms: int = 5) -> DataFrame:
     Terms are runs of two or more letters in the lower-cased text.  ``weight
     = tf * ln(N / df)`` with N the number of sections.  Document frequencies
     come from one aggregation (map-side combined, so a term found everywhere
-    costs one row per task); the per-section top-k is a ranked window that
+    costs one row per task).  The counts of the ``FREQUENT_TERMS`` most frequent
+    terms are broadcast, so that no task gets all sections of a common term; the
+    other terms join by shuffle.  The per-section top-k is a ranked window that
     Spark limits before its shuffle.
     """
     # N is a one-row aggregate joined on a constant key, so building the plan runs no job.
@@ -111,7 +124,15 @@ def describe_chunks(sections: DataFrame, n_terms: int = 5) -> DataFrame:
     tf = toks.groupBy("report_id", "chunk_pos", "term").agg(F.count(F.lit(1)).alias("tf"))
     df = (tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).withColumn("_one", F.lit(1))
           .join(F.broadcast(n_sections), "_one"))
-    w = tf.join(df, "term").withColumn("weight", F.col("tf") * F.log(F.col("_n") / F.col("df")))
+    common = (df.filter(F.length("term") <= FREQUENT_TERM_LENGTH).orderBy(F.col("df").desc(), "term").limit(FREQUENT_TERMS)
+              .select("term", F.col("df").alias("_common"), F.col("_n").alias("_n_common")))
+    # Digits occur in no term, so the rows of common terms find nothing in the shuffled join and spread over its tasks.
+    spread = F.xxhash64("report_id", "chunk_pos").cast("string")
+    counted = (tf.join(F.broadcast(common), "term", "left")
+               .withColumn("_key", F.when(F.col("_common").isNull(), F.col("term")).otherwise(spread))
+               .join(df.select(F.col("term").alias("_key"), "df", "_n"), "_key", "left")
+               .withColumns({"df": F.coalesce("_common", "df"), "_n": F.coalesce("_n_common", "_n")}))
+    w = counted.withColumn("weight", F.col("tf") * F.log(F.col("_n") / F.col("df")))
     rank = Window.partitionBy("report_id", "chunk_pos").orderBy(F.col("weight").desc(), F.col("term").asc())
     top = w.withColumn("_r", F.row_number().over(rank)).filter(F.col("_r") <= n_terms)
     terms = top.groupBy("report_id", "chunk_pos").agg(

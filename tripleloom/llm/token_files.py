@@ -39,13 +39,17 @@ def _frequent_pairs(symbols: np.ndarray, marker: int, room: int) -> tuple[np.nda
     often = np.bincount(slot, minlength=1 << HASH_BITS) >= MIN_PAIRS * 2
     at = np.flatnonzero(often[slot] & (left != marker) & (right != marker))
     pairs = left[at].astype(np.uint64) << np.uint64(32) | right[at]
-    distinct, number, n = np.unique(pairs, return_inverse=True, return_counts=True)
-    best = np.argsort(-n, kind="stable")[:room]
-    best = best[n[best] >= MIN_PAIRS]
-    rank = np.full(len(distinct), -1)
-    rank[best] = np.arange(len(best))
-    number = rank[number]
-    return distinct[best], at[number >= 0], number[number >= 0]
+    ordered = np.sort(pairs)
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    n = np.diff(np.append(starts, len(ordered)))
+    starts, n = starts[n >= MIN_PAIRS], n[n >= MIN_PAIRS]
+    best = ordered[starts[np.argsort(-n, kind="stable")[:room]]]
+    if not len(best):
+        return best, at[:0], at[:0]
+    by_value = np.argsort(best)
+    number = by_value[np.searchsorted(best[by_value[:-1]], pairs)]
+    found = best[number] == pairs
+    return best, at[found], number[found]
 
 
 def compress_ids(symbols: np.ndarray, marker: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

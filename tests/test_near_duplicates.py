@@ -3,8 +3,10 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tripleloom import jobs
-from tripleloom.operators.reports import near_duplicate_pairs
+from tripleloom.operators.reports import _rarest_shingles, near_duplicate_pairs
 from tripleloom.sources.documents import readable_texts
 from tripleloom.sources.tables import read_table
 
@@ -71,3 +73,13 @@ def test_every_similar_pair_is_found_at_any_threshold(spark):
         got = {(r.report_a, r.report_b): r.jaccard for r in near_duplicate_pairs(df, threshold).collect()}
         assert got == {p: j for p, j in truth.items() if j >= threshold} and len(got) > 100
     assert near_duplicate_pairs(df.limit(0)).count() == 0
+
+
+def test_common_passages_make_no_candidates(spark):
+    # Made-up texts: passages that many share, and in each so many words of its own that no two are similar.
+    rng = random.Random(3)
+    passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(400)]
+    texts = [(i, " ".join([*rng.sample(passages, 12), *(f"own{i}x{k}" for k in range(40))])) for i in range(300)]
+    rare = _rarest_shingles(spark.createDataFrame([(i, sorted(map(hash, shingles(t)))) for i, t in texts], "id long, shingles array<long>")
+                            .withColumn("n", F.size("shingles")), 0.9)
+    assert rare.count() == 0

@@ -61,3 +61,14 @@ def test_many_terms_take_little_longer(spark):
         R.detect_classes(texts, terms).write.format("noop").mode("overwrite").save()
         taken.append(time.time() - start)
     assert taken[2] < 3 * taken[1] + 1, taken
+
+
+def test_mentions_are_found_line_by_line(spark):
+    lines = spark.createDataFrame([(1, 0, 0, "(A-1) steel, STEEL Test_12 xTest_3 Test_4a Test_5")], "report_id long, chunk_pos int, line_pos int, line string")
+    aliases = spark.createDataFrame([("steel", "S", "M"), ("(a-1)", "A", "M"), ("est", "E", "M")], "alias string, entity_id string, entity_class string")
+    found = R.mention_candidates(lines, aliases)
+    assert sorted((r.start, r.end, r.surface, r.entity_id) for r in found.collect()) == [
+        (0, 5, "(A-1)", "A"), (6, 11, "steel", "S"), (13, 18, "STEEL", "S"), (19, 26, "Test_12", "Test_12"), (43, 49, "Test_5", "Test_5")]
+    # Only mentions leave their task, not every word of every line.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SortMergeJoin" not in plan

@@ -7,6 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from tripleloom.operators import rules as R
+from tripleloom.operators.terms import find_terms
 
 WORDS = ["ab", "a", "b", "é", "7", "-", " ", "  ", "(", "."]
 
@@ -72,3 +73,47 @@ def test_mentions_are_found_line_by_line(spark):
     # Only mentions leave their task, not every word of every line.
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "SortMergeJoin" not in plan
+
+
+def test_long_texts_are_searched_in_blocks(spark):
+    rng = random.Random(9)
+    words = WORDS + ["\U0001d400", "😀", "İ", "K", "ab", "cab"]
+    texts = [(i, "".join(rng.choices(words, k=rng.randint(900, 1700)))) for i in range(12)]
+    terms = ["ab", "a b", "k", "-", "é", "\U0001d400", "i̇", "😀", "ab" + " a" * 40]
+    texts.append((12, ("x" * 498) + " ab" + " a" * 40 + " ab"))
+    found = find_terms(spark.createDataFrame(texts, "id long, text string"), "text", spark.createDataFrame([(t,) for t in terms], "term string"))
+    expected = set()
+    for i, text in texts:
+        for t in terms:
+            for at in range(len(text)):
+                end = next((e for e in range(at + 1, len(text) + 1) if len(text[at:e].lower()) >= len(t)), at)
+                if text[at:end].lower() == t and not text[at - 1:at].isalpha() and not text[end:end + 1].isalpha():
+                    expected.add((i, t, at))
+    assert {(r.id, r.term, r.start) for r in found.select("id", "term", "start").collect()} == expected
+
+
+def test_names_may_cross_blocks(spark):
+    line = "-" * 490 + " Synthesis_" + "1" * 900 + " Test_2"
+    lines = spark.createDataFrame([(1, 0, 0, line)], "report_id long, chunk_pos int, line_pos int, line string")
+    found = R.mention_candidates(lines, spark.createDataFrame([], "alias string, entity_id string, entity_class string"))
+    assert sorted((r.start, r.surface) for r in found.collect()) == [(491, "Synthesis_" + "1" * 900), (1402, "Test_2")]
+
+
+def test_only_lines_with_mentions_are_searched_for_cues(spark):
+    cues = spark.createDataFrame([("has number", "p", "literal", "T", 0.5)], "cue string, predicate string, kind string, target_class string, weight double")
+    lines = spark.createDataFrame([(1, 0, i, line) for i, line in enumerate(["Test_1 has number 5", "it has number 6", "has number 7 Test_2"])],
+                                  "report_id long, chunk_pos int, line_pos int, line string")
+    mentions = R.mentions_with_lines(lines, spark.createDataFrame([], "alias string, entity_id string, entity_class string")).localCheckpoint()
+    found = R.extract_literals(lines, mentions, cues)
+    assert [(r.subject, r.object) for r in found.collect()] == [("Test_1", "5")]
+    # Triples come from the mentions alone: no other table is shuffled or joined to them.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Window" not in plan
+
+
+def test_scores_read_the_triples_once(spark):
+    rows = spark.createDataFrame([(1, 0, "a", "p", "b", 0.5), (1, 0, "a", "p", "b", 0.2), (1, 1, "a", "p", "b", 0.4), (1, 1, "a", "p", None, 0.3),
+                                  (None, 0, "a", "p", "b", 0.1)], "report_id long, chunk_pos int, subject string, predicate string, object string, confidence double")
+    scored = R.score_confidence(rows)
+    assert sorted((r.confidence, round(r.score, 9)) for r in scored.collect()) == [(0.1, 0.1), (0.2, 0.7), (0.3, 0.3), (0.4, 0.7), (0.5, 0.7)]
+    assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()

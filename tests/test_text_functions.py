@@ -1,13 +1,14 @@
 """Normal forms and lossy decoding, which run without Python workers."""
 
 import random
+import time
 import unicodedata
 
 from pyspark.sql import functions as F
 
 from tripleloom import jobs
 from tripleloom.functions.text import nfkc
-from tripleloom.sources.documents import readable_texts
+from tripleloom.sources.documents import read_text_files, readable_texts
 
 
 def test_normal_forms_equal_the_standard(spark):
@@ -30,3 +31,14 @@ def test_invalid_bytes_are_dropped_and_nothing_else(spark):
 def test_outlines_need_no_python_workers(spark, sf001):
     plan = jobs.outline_documents_native(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_many_files_are_listed_at_once(spark, tmp_path):
+    for i in range(3000):
+        (tmp_path / f"{i}%20+a é.txt").write_bytes(b"" if i % 1000 == 0 else b"x")
+    (tmp_path / "0.other").write_bytes(b"")
+    start = time.time()
+    found = read_text_files(spark, str(tmp_path), "*.txt")
+    assert time.time() - start < 5  # one call for each file would take about 10 s
+    assert found.count() == 3000
+    assert {r.path.rsplit("/", 1)[1] for r in found.filter("text = ''").collect()} == {f"{i}%20+a é.txt" for i in (0, 1000, 2000)}

@@ -111,6 +111,20 @@ def test_only_lines_with_mentions_are_searched_for_cues(spark):
     assert "SortMergeJoin" not in plan and "Window" not in plan
 
 
+def test_mentions_of_a_line_are_brought_together_once(spark):
+    cues = spark.createDataFrame([("on", "p", "relation", "T", 0.5), ("is", "q", "literal", "T", 0.5)],
+                                 "cue string, predicate string, kind string, target_class string, weight double")
+    lines = spark.createDataFrame([(1, 0, 0, "Test_1 on Test_2  ON Test_3 is é4"), (1, 0, 1, "on Test_4"), (None, 0, 0, "Test_5 on Test_6 is 7")],
+                                  "report_id long, chunk_pos int, line_pos int, line string")
+    mentions = R.mentions_with_lines(lines, spark.createDataFrame([], "alias string, entity_id string, entity_class string")).localCheckpoint()
+    relations, literals = R.extract_relations(mentions, cues), R.extract_literals(lines, mentions, cues)
+    assert sorted((r.subject, r.object) for r in relations.collect()) == [("Test_1", "Test_2"), ("Test_2", "Test_3"), ("Test_5", "Test_6")]
+    assert [(r.subject, r.object) for r in literals.collect()] == [("Test_3", "é4")]
+    for found in (relations, literals):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(report_id" not in plan and "Window" not in plan
+
+
 def test_scores_read_the_triples_once(spark):
     rows = spark.createDataFrame([(1, 0, "a", "p", "b", 0.5), (1, 0, "a", "p", "b", 0.2), (1, 1, "a", "p", "b", 0.4), (1, 1, "a", "p", None, 0.3),
                                   (None, 0, "a", "p", "b", 0.1)], "report_id long, chunk_pos int, subject string, predicate string, object string, confidence double")
